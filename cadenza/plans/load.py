@@ -76,11 +76,15 @@ def stage(spark: SparkSession, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(reason.isNull(), strip_spaces(n)).otherwise(F.col(n)).alias(n) if n in text else F.col(n)
         for n, _ in FEED_COLUMNS
     ]
-    (
-        feed.select(*cols, F.coalesce(reason, F.lit("clean")).alias("outcome"))
-        .write.partitionBy("outcome")
-        .parquet(path)
-    )
+    staged = feed.select(*cols, F.coalesce(reason, F.lit("clean")).alias("outcome"))
+    # A delivery of a few large unsplittable files scans in a few tasks, and
+    # every later step would inherit that.  Spread such input evenly (round
+    # robin, so a hot track or repeated blank lines cannot skew it); a feed
+    # that already scans in parallel keeps its scan partitioning.
+    parallelism = spark.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < parallelism:
+        staged = staged.repartition(parallelism)
+    staged.write.partitionBy("outcome").parquet(path)
     stored = spark.read.parquet(path)
     raw = stored.where(F.col("outcome") == "clean").select(*[F.col(n).cast(t) for n, t in FEED_COLUMNS])
     quarantine = stored.where(F.col("outcome") != "clean").select(
@@ -202,8 +206,11 @@ def loaded_catalog(
     cat = _LOADED.get(key)
     if cat is None:
         configure(spark)
-        cat = user_catalog(spark, tables_dir)
-        for name in feeds:
-            cat = load_catalog(spark, read_feed(spark, tables_dir, name), cat, as_of)
+        if len(feeds) > 1:
+            # A later delivery loads onto the catalog of the earlier ones.
+            cat = loaded_catalog(spark, tables_dir, feeds[:-1], as_of)
+        else:
+            cat = user_catalog(spark, tables_dir)
+        cat = load_catalog(spark, read_feed(spark, tables_dir, feeds[-1]), cat, as_of)
         _LOADED[key] = cat
     return cat
