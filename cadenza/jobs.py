@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cadenza import schema as S
 from cadenza.catalog import TABLE_NAMES, empty_catalog
+from cadenza.operators import changes as CH
 from cadenza.operators import integrity as I
 from cadenza.operators.cleaning import clean_tracks as clean_feed
 from cadenza.operators.cleaning import quarantine_feed_rows as quarantine_feed
@@ -23,6 +24,7 @@ from cadenza.operators.keys import assign_ids as number_rows
 from cadenza.operators.keys import derive_duration as duration_seconds
 from cadenza.operators.keys import insert_if_absent as insert_absent
 from cadenza.operators.normalize import song_winners
+from cadenza.plans import change_log as CL
 from cadenza.plans import reports as R
 from cadenza.plans.load import (
     DEFAULT_CLOCK,
@@ -374,3 +376,131 @@ def empty_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = [(n, back.table(n).count(), len(S.CATALOG_TABLES[n].fields)) for n in TABLE_NAMES]
     return spark.createDataFrame(rows, "table_name string, rows bigint, columns int")
 
+
+
+# ------------------------------------------------------------------- changes
+
+_CHANGE_RUNS: dict[tuple[str, str], tuple[str, object]] = {}
+
+
+def _start_state(spark: SparkSession, tables_dir: str):
+    cat = _catalog(spark, tables_dir)
+    return CH.initial_state(spark, cat.app_users, cat.playlists, cat.playlist_songs, cat.songs)
+
+
+def _requests(spark: SparkSession, tables_dir: str, op: str | None = None) -> DataFrame:
+    req = read_table(spark, tables_dir, "api_requests")
+    return req if op is None else req.where(F.col("op") == op)
+
+
+def _single_op(spark: SparkSession, tables_dir: str, op: str):
+    """Apply one op's requests to the given tables and commit the changed tables."""
+    state = _start_state(spark, tables_dir)
+    result = CH.apply_requests(state, _requests(spark, tables_dir, op))
+    root = scratch_path(spark, f"changes-{op}")
+    CL.commit(spark, root, result, 0)
+    return CL.all_outcomes(spark, root)
+
+
+def create_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sign-up requests applied to app_users: status, new user_id and created_at."""
+    return _single_op(spark, tables_dir, "create_user").select("seq", "status", "user_id", "created_at")
+
+
+def delete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account deletions with their cascades: status per request."""
+    return _single_op(spark, tables_dir, "delete_user").select("seq", "status")
+
+
+def create_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playlist creations: status, new playlist_id, created_date and updated_at."""
+    return _single_op(spark, tables_dir, "create_playlist").select(
+        "seq", "status", "playlist_id", "created_date", "updated_at"
+    )
+
+
+def rename_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playlist renames applied in order: status, name and updated_at after each."""
+    return _single_op(spark, tables_dir, "rename_playlist").select("seq", "status", "name", "updated_at")
+
+
+def delete_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playlist deletions with their memberships: status per request."""
+    return _single_op(spark, tables_dir, "delete_playlist").select("seq", "status")
+
+
+def add_playlist_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add-song requests: status and the membership's date_added after each."""
+    return _single_op(spark, tables_dir, "add_song").select("seq", "status", "date_added")
+
+
+def remove_playlist_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove-song requests: status per request."""
+    return _single_op(spark, tables_dir, "remove_song").select("seq", "status")
+
+
+def add_top_song(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add a genre's best song to the lowest-id playlist of a name: status and target."""
+    return _single_op(spark, tables_dir, "add_top_song").select("seq", "status", "playlist_id", "track_id")
+
+
+def remove_top_song(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove a genre's best catalog song from a user's named playlist: status per request."""
+    return _single_op(spark, tables_dir, "remove_top_song").select("seq", "status")
+
+
+def touch_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playlists named by add-song requests get updated_at = the latest such request's arrival."""
+    configure(spark)
+    playlists = read_table(spark, tables_dir, "playlists")
+    touches = _requests(spark, tables_dir, "add_song").where(F.col("playlist_id").isNotNull()).select(
+        "playlist_id", F.col("received_at").alias("at")
+    )
+    return CL.touch_playlists(playlists, touches).select("playlist_id", "updated_at")
+
+
+def resolve_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """user_id and playlist_id for top-song removals that name a user and playlist."""
+    configure(spark)
+    cat = user_catalog(spark, tables_dir)
+    return CL.resolve_keys(cat.app_users, cat.playlists, _requests(spark, tables_dir, "remove_top_song"))
+
+
+def change_log_run(spark: SparkSession, tables_dir: str):
+    """Apply the whole request log once per session; (root of the commits, final state)."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _CHANGE_RUNS:
+        root = scratch_path(spark, "change-log")
+        final = CL.apply_change_log(spark, _start_state(spark, tables_dir), _requests(spark, tables_dir), root)
+        _CHANGE_RUNS[key] = (root, final)
+    return _CHANGE_RUNS[key]
+
+
+def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole request log applied batch by batch: op and status of every request."""
+    root, _ = change_log_run(spark, tables_dir)
+    return CL.all_outcomes(spark, root).select("seq", "op", "status")
+
+
+def change_outcome_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per (batch, op, status) after applying the whole log."""
+    root, _ = change_log_run(spark, tables_dir)
+    return CL.outcome_report(CL.all_outcomes(spark, root))
+
+
+def crud_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scripted create/add/rename/remove/delete sequence; row counts before and after."""
+    report, _ = CL.crud_round_trip(spark, _start_state(spark, tables_dir), CLOCK)
+    return report
+
+
+def repeated_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose body repeats an earlier request's, with the first such seq."""
+    configure(spark)
+    return CL.repeated_requests(_requests(spark, tables_dir))
+
+
+def late_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests received more than an hour after the client sent them."""
+    configure(spark)
+    return CL.late_requests(_requests(spark, tables_dir), 3600)
