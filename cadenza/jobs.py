@@ -17,6 +17,7 @@ from cadenza import schema as S
 from cadenza.catalog import TABLE_NAMES, empty_catalog
 from cadenza.operators import changes as CH
 from cadenza.operators import integrity as I
+from cadenza.operators import seed as SD
 from cadenza.operators.cleaning import clean_tracks as clean_feed
 from cadenza.operators.cleaning import quarantine_feed_rows as quarantine_feed
 from cadenza.operators.keys import apply_defaults as fill_defaults
@@ -26,6 +27,7 @@ from cadenza.operators.keys import insert_if_absent as insert_absent
 from cadenza.operators.normalize import song_winners
 from cadenza.plans import change_log as CL
 from cadenza.plans import reports as R
+from cadenza.plans import seeding as SG
 from cadenza.plans.load import (
     DEFAULT_CLOCK,
     feed_load_errors,
@@ -504,3 +506,50 @@ def late_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests received more than an hour after the client sent them."""
     configure(spark)
     return CL.late_requests(_requests(spark, tables_dir), 3600)
+
+
+# ------------------------------------------------------------------- seeding
+
+
+def seed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """app_users after inserting the three demo accounts (existing usernames skipped)."""
+    configure(spark)
+    users = SD.seed_users(spark, user_catalog(spark, tables_dir).app_users, CLOCK)
+    return users.select("user_id", "username", "email")
+
+
+def seed_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playlists after seeding the demo accounts and their back-dated playlists."""
+    configure(spark)
+    users, playlists = SG.seeded_user_tables(spark, user_catalog(spark, tables_dir), CLOCK)
+    return playlists.join(users.select("user_id", "username"), "user_id", "left").select(
+        "username", "name", "created_date"
+    )
+
+
+def _fill(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    cat = _catalog(spark, tables_dir)
+    users, playlists = SG.seeded_user_tables(spark, cat, CLOCK)
+    where = dict(SG.DEMO_FILLS)[name]
+    tracks = SD.top_tracks(cat.songs, SG.FILL_SIZE, None if where is None else F.expr(where))
+    return SD.fill_playlists(playlists, cat.playlist_songs, name, tracks, CLOCK).select("playlist_id", "track_id")
+
+
+def fill_top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New memberships adding the 12 most popular songs to every 'Top Tracks' playlist."""
+    return _fill(spark, tables_dir, "Top Tracks")
+
+
+def fill_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New memberships adding the 12 most popular acoustic songs to every 'Acoustic Favorites' playlist."""
+    return _fill(spark, tables_dir, "Acoustic Favorites")
+
+
+def fill_by_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New memberships adding the 12 most popular songs with energy >= 0.75 to every 'High Energy Mix'."""
+    return _fill(spark, tables_dir, "High Energy Mix")
+
+
+def seed_demo_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole seeding job; memberships of the demo-named playlists, flagged when added now."""
+    return SG.demo_memberships(SG.seed_demo_playlists(spark, _catalog(spark, tables_dir), CLOCK))
