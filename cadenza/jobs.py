@@ -25,7 +25,10 @@ from cadenza.operators.keys import assign_ids as number_rows
 from cadenza.operators.keys import derive_duration as duration_seconds
 from cadenza.operators.keys import insert_if_absent as insert_absent
 from cadenza.operators.normalize import song_winners
+from cadenza.plans import analytics as A
 from cadenza.plans import change_log as CL
+from cadenza.plans import learning as ML
+from cadenza.plans import similarity as SIM
 from cadenza.plans import reports as R
 from cadenza.plans import seeding as SG
 from cadenza.plans.load import (
@@ -553,3 +556,119 @@ def fill_by_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seed_demo_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole seeding job; memberships of the demo-named playlists, flagged when added now."""
     return SG.demo_memberships(SG.seed_demo_playlists(spark, _catalog(spark, tables_dir), CLOCK))
+
+
+# ----------------------------------------------------------------- analytics
+
+
+def genre_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean audio features per genre."""
+    return A.genre_feature_profile(_catalog(spark, tables_dir))
+
+
+def playlist_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playlist pairs sharing at least 5 songs."""
+    return SIM.playlist_overlap(_catalog(spark, tables_dir), 5)
+
+
+def approx_distinct_artists_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct credited artists per genre."""
+    return A.approx_distinct_artists_per_genre(_catalog(spark, tables_dir))
+
+
+def approx_popularity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile popularity per genre."""
+    return A.approx_popularity_quantiles(_catalog(spark, tables_dir))
+
+
+def approx_track_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct playlist owners per song."""
+    return A.approx_track_reach(_catalog(spark, tables_dir))
+
+
+def artist_collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of co-credited artists."""
+    return SIM.collaboration_components(_catalog(spark, tables_dir))
+
+
+def similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each song's five nearest songs by audio features."""
+    return SIM.similar_tracks(_catalog(spark, tables_dir), 5)
+
+
+def track_feature_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs grouped into k-means clusters of similar sound."""
+    return ML.track_feature_clusters(_catalog(spark, tables_dir))
+
+
+def predict_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted genre of every holdout song."""
+    return ML.predict_genre(_catalog(spark, tables_dir))
+
+
+def predict_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted popularity of every holdout song."""
+    return ML.predict_popularity(_catalog(spark, tables_dir))
+
+
+def playlist_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten suggested songs per playlist that it does not hold yet."""
+    return ML.playlist_recommendations(_catalog(spark, tables_dir))
+
+
+def user_sign_up_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts per sign-up month and how many own a playlist."""
+    configure(spark)
+    return A.user_sign_up_cohorts(user_catalog(spark, tables_dir))
+
+
+def feed_listing_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks listed more than once among clean lines, with their spread."""
+    return A.feed_listing_conflicts(_clean(spark, tables_dir))
+
+
+def orphan_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Memberships whose track is not a song, and why."""
+    return A.orphan_memberships(_catalog(spark, tables_dir), read_feed(spark, tables_dir))
+
+
+def albums_without_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Albums created only by losing listings."""
+    return A.albums_without_songs(_catalog(spark, tables_dir))
+
+
+def artist_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Albums, credits, first billings and mean popularity per artist."""
+    return A.artist_catalog_summary(_catalog(spark, tables_dir))
+
+
+def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playlists, songs and latest change per user."""
+    return A.user_activity_summary(_catalog(spark, tables_dir))
+
+
+def playlist_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs per genre in each playlist."""
+    return A.playlist_genre_profile(_catalog(spark, tables_dir))
+
+
+def playlist_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total playing time and explicit songs per playlist."""
+    return A.playlist_durations(_catalog(spark, tables_dir))
+
+
+def top_songs_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most popular songs of every genre."""
+    return A.top_songs_per_genre(_catalog(spark, tables_dir), 10)
+
+
+def most_added_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 songs in the most playlists."""
+    return A.most_added_tracks(_catalog(spark, tables_dir), 50)
+
+
+def catalog_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Popularity and genre changes the later delivery carries for tracks already in the catalog."""
+    old = _catalog(spark, tables_dir)
+    new = loaded_catalog(spark, tables_dir, feeds=("track_feed_update",), as_of=CLOCK)
+    return A.catalog_diff(old, new)
