@@ -9,19 +9,9 @@ The tests run both and compare.
 
 from __future__ import annotations
 
-# Shared steps: clean lines, artist tokens, artists, songs and credits.
-CATALOG_STEPS_SQL = r"""
-WITH clean AS (
-    SELECT source_row,
-           trim(track_id, ' ') AS track_id,
-           trim(artists, ' ') AS artists,
-           trim(album_name, ' ') AS album_name,
-           trim(track_name, ' ') AS track_name,
-           popularity, duration_ms, explicit, danceability, energy, track_key, loudness, mode,
-           speechiness, acousticness, instrumentalness, liveness, valence, tempo, time_signature,
-           trim(track_genre, ' ') AS track_genre
-    FROM track_feed
-    WHERE source_row IS NOT NULL
+# The 21 feed rules a clean line passes.
+CLEAN_LINE_CONDITION_SQL = r"""
+    source_row IS NOT NULL
       AND trim(track_id, ' ') <> '' AND trim(artists, ' ') <> '' AND trim(album_name, ' ') <> ''
       AND trim(track_name, ' ') <> ''
       AND popularity BETWEEN 0 AND 100 AND duration_ms > 0
@@ -38,6 +28,21 @@ WITH clean AS (
       AND (isnan(tempo) OR tempo > 0)
       AND time_signature BETWEEN 1 AND 12
       AND trim(track_genre, ' ') <> ''
+"""
+
+# Shared steps: clean lines, artist tokens, artists, songs and credits.
+CATALOG_STEPS_SQL = r"""
+WITH clean AS (
+    SELECT source_row,
+           trim(track_id, ' ') AS track_id,
+           trim(artists, ' ') AS artists,
+           trim(album_name, ' ') AS album_name,
+           trim(track_name, ' ') AS track_name,
+           popularity, duration_ms, explicit, danceability, energy, track_key, loudness, mode,
+           speechiness, acousticness, instrumentalness, liveness, valence, tempo, time_signature,
+           trim(track_genre, ' ') AS track_genre
+    FROM track_feed
+    WHERE {clean}
 ),
 tokens AS (
     SELECT c.track_id, c.source_row, r.p AS position,
@@ -72,7 +77,7 @@ credit_text AS (
     SELECT track_id, string_agg(artist, ', ' ORDER BY billing_order, artist) AS artists
     FROM credit_rows GROUP BY track_id
 )
-"""
+""".replace("{clean}", CLEAN_LINE_CONDITION_SQL.strip())
 
 LOADED_SONGS_SQL = CATALOG_STEPS_SQL + r"""
 SELECT s.track_id, s.track_name AS title, s.album_name AS album, s.primary_artist, s.track_genre AS genre,
@@ -214,6 +219,129 @@ TRACK_ID_RANKS_SQL = CATALOG_STEPS_SQL + r"""
 SELECT track_id, row_number() OVER (ORDER BY track_id) AS id FROM (SELECT DISTINCT track_id FROM clean)
 """
 
+GENRE_FEATURE_MEANS_SQL = CATALOG_STEPS_SQL + r"""
+SELECT track_genre AS genre, count(*) AS songs, avg(danceability) AS danceability, avg(energy) AS energy,
+       avg(valence) AS valence, avg(tempo) AS tempo
+FROM song_rows GROUP BY 1
+"""
+
+SHARED_SONG_PAIRS_SQL = CATALOG_STEPS_SQL + r"""
+, m AS (SELECT DISTINCT playlist_id, track_id FROM playlist_songs JOIN song_rows USING (track_id))
+SELECT x.playlist_id AS a, y.playlist_id AS b, count(*) AS shared
+FROM m x JOIN m y ON x.track_id = y.track_id AND x.playlist_id < y.playlist_id
+GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
+MONTHLY_SIGN_UPS_SQL = r"""
+SELECT CAST(date_trunc('month', CAST(created_at AS DATE)) AS DATE) AS month, count(*) AS users,
+       count(*) FILTER (WHERE user_id IN (SELECT user_id FROM playlists)) AS with_playlists
+FROM app_users GROUP BY 1
+"""
+
+REPEATED_LISTINGS_SQL = CATALOG_STEPS_SQL + r"""
+SELECT track_id, count(*) AS listings, count(DISTINCT track_genre) AS genres, min(popularity) AS min_popularity,
+       max(popularity) AS max_popularity,
+       min(source_row) FILTER (WHERE trim(split_part(artists, ';', 1), ' ') <> '') AS winner_source_row
+FROM clean GROUP BY track_id HAVING count(*) >= 2
+"""
+
+UNMATCHED_MEMBERSHIPS_SQL = CATALOG_STEPS_SQL + r"""
+, seen AS (
+    SELECT trim(track_id, ' ') AS track_id, bool_or(coalesce({clean}, false)) AS any_clean
+    FROM track_feed WHERE track_id IS NOT NULL GROUP BY 1
+)
+SELECT m.playlist_id, m.track_id,
+       CASE WHEN s.track_id IS NULL THEN 'unknown_track' WHEN NOT s.any_clean THEN 'rejected_lines'
+            ELSE 'no_first_artist' END AS reason
+FROM playlist_songs m LEFT JOIN seen s USING (track_id)
+WHERE m.track_id NOT IN (SELECT track_id FROM song_rows)
+""".replace("{clean}", "(" + CLEAN_LINE_CONDITION_SQL.strip() + ")")
+
+SONGLESS_ALBUMS_SQL = CATALOG_STEPS_SQL + r"""
+SELECT DISTINCT trim(album_name, ' ') AS title, trim(split_part(artists, ';', 1), ' ') AS primary_artist
+FROM clean WHERE trim(split_part(artists, ';', 1), ' ') <> ''
+EXCEPT
+SELECT album_name, primary_artist FROM song_rows
+"""
+
+ARTIST_SUMMARY_SQL = CATALOG_STEPS_SQL + r"""
+, albums AS (
+    SELECT DISTINCT album_name AS title, trim(split_part(artists, ';', 1), ' ') AS primary_artist
+    FROM clean WHERE trim(split_part(artists, ';', 1), ' ') <> ''
+)
+SELECT a.name,
+       (SELECT count(*) FROM albums WHERE primary_artist = a.name) AS albums,
+       count(c.track_id) AS songs,
+       count(c.track_id) FILTER (WHERE c.billing_order = 1) AS first_billed,
+       CASE WHEN count(c.track_id) = 0 THEN NULL ELSE CAST(CAST((200 * sum(s.popularity) + count(c.track_id))
+            // (2 * count(c.track_id)) AS BIGINT) / 100.0 AS DECIMAL(5, 2)) END AS mean_popularity
+FROM artist_rows a LEFT JOIN credit_rows c ON c.artist = a.name LEFT JOIN song_rows s USING (track_id)
+GROUP BY a.name
+"""
+
+USER_ACTIVITY_SQL = CATALOG_STEPS_SQL + r"""
+, mem AS (SELECT p.user_id, m.track_id FROM playlist_songs m JOIN song_rows s USING (track_id)
+          JOIN playlists p USING (playlist_id))
+SELECT u.user_id, u.username,
+       (SELECT count(*) FROM playlists p WHERE p.user_id = u.user_id) AS playlists,
+       (SELECT count(*) FROM mem WHERE mem.user_id = u.user_id) AS memberships,
+       (SELECT count(DISTINCT track_id) FROM mem WHERE mem.user_id = u.user_id) AS distinct_songs,
+       (SELECT max(updated_at) FROM playlists p WHERE p.user_id = u.user_id) AS last_update
+FROM app_users u
+"""
+
+PLAYLIST_GENRE_MIX_SQL = CATALOG_STEPS_SQL + r"""
+SELECT m.playlist_id, s.track_genre AS genre, count(*) AS songs
+FROM playlist_songs m JOIN song_rows s USING (track_id) GROUP BY 1, 2
+"""
+
+PLAYLIST_PLAYING_TIME_SQL = CATALOG_STEPS_SQL + r"""
+SELECT p.playlist_id, count(s.track_id) AS songs,
+       CAST(coalesce(sum(s.duration_seconds), 0) AS DECIMAL(20, 3)) AS total_seconds,
+       count(s.track_id) FILTER (WHERE s.explicit) AS explicit_songs
+FROM playlists p LEFT JOIN playlist_songs m USING (playlist_id) LEFT JOIN song_rows s USING (track_id)
+GROUP BY p.playlist_id
+"""
+
+GENRE_TOP_TEN_SQL = CATALOG_STEPS_SQL + r"""
+SELECT genre, rank, track_id, popularity FROM (
+    SELECT track_genre AS genre, CAST(row_number() OVER (PARTITION BY track_genre ORDER BY popularity DESC, track_id)
+           AS INTEGER) AS rank, track_id, popularity
+    FROM song_rows
+) WHERE rank <= 10
+"""
+
+MOST_HELD_SONGS_SQL = CATALOG_STEPS_SQL + r"""
+SELECT s.track_id, s.track_name AS title, count(*) AS playlists
+FROM playlist_songs m JOIN song_rows s USING (track_id)
+GROUP BY 1, 2 ORDER BY playlists DESC, track_id LIMIT 50
+"""
+
+LATE_ARRIVALS_SQL = r"""
+SELECT seq, op, CAST(floor((epoch_us(received_at) - epoch_us(requested_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM api_requests WHERE epoch_us(received_at) - epoch_us(requested_at) > 3600000000
+"""
+
+RESENT_BODIES_SQL = r"""
+SELECT seq, first_seq FROM (
+    SELECT seq, min(seq) OVER (PARTITION BY op, user_id, username, email, password_hash, playlist_id, playlist_name,
+                                             track_id, genre) AS first_seq
+    FROM api_requests
+) WHERE seq > first_seq
+"""
+
+LOAD_BLOCKERS_SQL = CATALOG_STEPS_SQL + r"""
+SELECT 'duplicate_source_row' AS rule, source_row FROM clean GROUP BY source_row HAVING count(*) > 1
+UNION ALL
+SELECT 'genre_too_long', source_row FROM winners WHERE length(track_genre) > 100
+UNION ALL
+SELECT 'track_id_too_long', source_row FROM clean WHERE length(track_id) > 64
+"""
+
+STAGED_LINES_SQL = CATALOG_STEPS_SQL + r"""
+SELECT * FROM clean
+"""
+
 # Every statement above, by the query it states.
 BY_QUERY = {
     "load_catalog": LOADED_SONGS_SQL,
@@ -234,4 +362,20 @@ BY_QUERY = {
     "quarantine_feed_rows": DROPPED_LINES_SQL,
     "derive_duration": CLEAN_LINE_DURATIONS_SQL,
     "assign_ids": TRACK_ID_RANKS_SQL,
+    "genre_feature_profile": GENRE_FEATURE_MEANS_SQL,
+    "playlist_overlap": SHARED_SONG_PAIRS_SQL,
+    "user_sign_up_cohorts": MONTHLY_SIGN_UPS_SQL,
+    "feed_listing_conflicts": REPEATED_LISTINGS_SQL,
+    "orphan_memberships": UNMATCHED_MEMBERSHIPS_SQL,
+    "albums_without_songs": SONGLESS_ALBUMS_SQL,
+    "artist_catalog_summary": ARTIST_SUMMARY_SQL,
+    "user_activity_summary": USER_ACTIVITY_SQL,
+    "playlist_genre_profile": PLAYLIST_GENRE_MIX_SQL,
+    "playlist_durations": PLAYLIST_PLAYING_TIME_SQL,
+    "top_songs_per_genre": GENRE_TOP_TEN_SQL,
+    "most_added_tracks": MOST_HELD_SONGS_SQL,
+    "late_requests": LATE_ARRIVALS_SQL,
+    "repeated_requests": RESENT_BODIES_SQL,
+    "check_feed_load_errors": LOAD_BLOCKERS_SQL,
+    "clean_tracks": STAGED_LINES_SQL,
 }

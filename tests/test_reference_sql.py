@@ -9,7 +9,7 @@ from cadenza.plans.reference_sql import BY_QUERY
 from tests.compare import duck_rows, same_rows
 
 # Queries whose order is part of the result.
-ORDERED = {"browse_catalog", "genre_stats", "prolific_artists", "search_songs", "list_genres"}
+ORDERED = {"browse_catalog", "genre_stats", "prolific_artists", "search_songs", "list_genres", "most_added_tracks"}
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
