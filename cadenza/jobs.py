@@ -39,6 +39,8 @@ from cadenza.plans.load import (
     user_catalog,
 )
 from cadenza.session import configure, scratch_path
+from cadenza.streaming import feed_stream as FS
+from cadenza.streaming import request_stream as RS
 from cadenza.sources.feed import read_feed, read_table
 from cadenza.sources import store
 
@@ -672,3 +674,32 @@ def catalog_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     old = _catalog(spark, tables_dir)
     new = loaded_catalog(spark, tables_dir, feeds=("track_feed_update",), as_of=CLOCK)
     return A.catalog_diff(old, new)
+
+
+# ----------------------------------------------------------------- streaming
+
+
+def stream_track_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load track_feed as a stream; the songs once every line has arrived."""
+    configure(spark)
+    return FS.run_feed_load(
+        spark,
+        tables_dir,
+        scratch_path(spark, "feed-stream"),
+        scratch_path(spark, "feed-stream-ckpt"),
+        file_pattern="track_feed.parquet",
+    )
+
+
+def stream_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply api_requests as a stream; the memberships after the whole log."""
+    start = _start_state(spark, tables_dir)
+    final = RS.run_request_stream(
+        spark,
+        tables_dir,
+        start,
+        scratch_path(spark, "request-stream"),
+        scratch_path(spark, "request-stream-ckpt"),
+        file_pattern="api_requests.parquet",
+    )
+    return final.playlist_songs.select("playlist_id", "track_id", "date_added")
