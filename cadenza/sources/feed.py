@@ -36,11 +36,11 @@ def _typed(name: str, dtype: T.DataType) -> Column:
         return raw
     if isinstance(dtype, T.BooleanType):
         low = F.lower(F.trim(raw))
-        cast = F.try_cast(raw, "boolean")
+        cast = raw.try_cast("boolean")
         for word, value in _EXTRA_BOOLEANS.items():
             cast = F.when(low == word, F.lit(value)).otherwise(cast)
         return cast
-    return F.try_cast(raw, dtype.simpleString())
+    return raw.try_cast(dtype.simpleString())
 
 
 def read_track_feed(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
