@@ -603,6 +603,12 @@ def track_feature_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ML.track_feature_clusters(_catalog(spark, tables_dir))
 
 
+def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, most common genre and mean features of each k-means sound cluster."""
+    cat = _catalog(spark, tables_dir)
+    return ML.cluster_profile(ML.track_feature_clusters(cat), cat)
+
+
 def predict_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted genre of every holdout song."""
     return ML.predict_genre(_catalog(spark, tables_dir))

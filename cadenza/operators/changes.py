@@ -402,7 +402,10 @@ def judge(state: UserState, pre: DataFrame, statuses: DataFrame) -> tuple[DataFr
         F.max(F.col("m_from_seq").isNotNull()).alias("member"), F.min("m_date_added").alias("member_since")
     )
     base = base.join(mem, "seq", "left")
-    t = lambda c: F.coalesce(F.col(c), F.lit(False))
+
+    def t(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(False))
+
     status = (
         F.when(ops == "create_user", F.when(F.col("named_user").isNotNull() | t("email_taken"), "conflict").otherwise("ok"))
         .when(ops == "delete_user", F.when(t("user_alive"), "ok").otherwise("not_found"))
