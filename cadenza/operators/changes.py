@@ -157,15 +157,23 @@ def _first_after(events: DataFrame, key: str, alias: str) -> DataFrame:
     return events.groupBy(key).agg(F.min("seq").alias(alias))
 
 
-def user_versions(state: UserState, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every user with [from_seq, to_seq), and the ids given to accepted sign-ups.
+def created_user_ids(state: UserState, judged: DataFrame) -> DataFrame:
+    """(seq, new_user_id) for accepted sign-ups: ids continue above the last one, in seq order."""
+    accepted = judged.where((F.col("op") == "create_user") & (F.col("status") == "ok")).select("seq")
+    created, _ = assign_ids(accepted, ["seq"], "new_user_id", start=state.last_user_id)
+    return _write(created, "created_users")
 
-    Returns (versions, created) where created is (seq, new_user_id).
-    """
-    created_req = judged.where((F.col("op") == "create_user") & (F.col("status") == "ok")).select(
-        "seq", "username", "email", "password_hash", "received_at"
-    )
-    created, _ = assign_ids(created_req, ["seq"], "new_user_id", start=state.last_user_id)
+
+def created_playlist_ids(state: UserState, judged: DataFrame) -> DataFrame:
+    """(seq, new_playlist_id) for accepted playlist creations, in seq order."""
+    accepted = judged.where((F.col("op") == "create_playlist") & (F.col("status") == "ok")).select("seq")
+    created, _ = assign_ids(accepted, ["seq"], "new_playlist_id", start=state.last_playlist_id)
+    return _write(created, "created_playlists")
+
+
+def user_versions(state: UserState, judged: DataFrame, created_ids: DataFrame) -> DataFrame:
+    """Every user with [from_seq, to_seq), given ``created_ids`` (seq, new_user_id)."""
+    created = judged.join(created_ids, "seq").select("seq", "username", "email", "password_hash", "received_at", "new_user_id")
     base = state.app_users.select(
         "user_id", "username", "email", "password_hash", "created_at", F.lit(0).cast("long").alias("from_seq")
     ).unionByName(
@@ -181,25 +189,20 @@ def user_versions(state: UserState, judged: DataFrame) -> tuple[DataFrame, DataF
     deletes = judged.where((F.col("op") == "delete_user") & (F.col("status") == "ok")).select("user_id", "seq")
     ends = base.select("user_id", "from_seq").join(deletes, "user_id").where(F.col("seq") > F.col("from_seq"))
     ends = ends.groupBy("user_id", "from_seq").agg(F.min("seq").alias("to_seq"))
-    versions = base.join(ends, ["user_id", "from_seq"], "left").withColumn(
+    return base.join(ends, ["user_id", "from_seq"], "left").withColumn(
         "to_seq", F.coalesce("to_seq", F.lit(FOREVER))
     )
-    return versions, created.select("seq", "new_user_id")
 
 
 def playlist_versions(
-    state: UserState, judged: DataFrame, users: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+    state: UserState, judged: DataFrame, users: DataFrame, created_ids: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Every (playlist, name) version with [from_seq, to_seq), its owner and death.
 
-    Returns (versions, created, births) where created is (seq, new_playlist_id)
-    and births holds one row per playlist with owner, created_date, updated_at,
-    from_seq and death_seq.
+    Returns (versions, births) where births holds one row per playlist with
+    owner, created_date, updated_at, from_seq and death_seq.
     """
-    created_req = judged.where((F.col("op") == "create_playlist") & (F.col("status") == "ok")).select(
-        "seq", "user_id", "playlist_name", "received_at"
-    )
-    created, _ = assign_ids(created_req, ["seq"], "new_playlist_id", start=state.last_playlist_id)
+    created = judged.join(created_ids, "seq").select("seq", "user_id", "playlist_name", "received_at", "new_playlist_id")
     births = state.playlists.select(
         "playlist_id", "user_id", "name", "created_date", "updated_at", F.lit(0).cast("long").alias("from_seq")
     ).unionByName(
@@ -255,7 +258,7 @@ def playlist_versions(
         .withColumn("to_seq", F.least("to_seq", "death_seq"))
         .select("playlist_id", "user_id", "name", "from_seq", "to_seq")
     )
-    return versions, created.select("seq", "new_playlist_id"), births
+    return versions, births
 
 
 def membership_versions(state: UserState, judged: DataFrame, births: DataFrame) -> DataFrame:
@@ -326,17 +329,26 @@ def _alive_at(versions: DataFrame, req: DataFrame, on: list[tuple[str, str]], co
     return req.join(v, cond, "left")
 
 
-def judge(state: UserState, pre: DataFrame, statuses: DataFrame) -> tuple[DataFrame, dict]:
+def judge(
+    state: UserState,
+    pre: DataFrame,
+    statuses: DataFrame,
+    created_users: DataFrame | None = None,
+    created_playlists: DataFrame | None = None,
+) -> tuple[DataFrame, dict]:
     """One round: the status of every request against the state the current statuses imply.
 
     ``pre`` holds the requests with their static checks; ``statuses`` holds
-    (seq, status, target_playlist) from the previous round.
+    (seq, status, target_playlist) from the previous round.  Ids of created
+    users and playlists are recomputed unless passed in (when no creation
+    changed its status since they were computed).
     """
     judged = pre.join(statuses, "seq")
+    created_users = created_users if created_users is not None else created_user_ids(state, judged)
+    created_playlists = created_playlists if created_playlists is not None else created_playlist_ids(state, judged)
     # The timelines are read by several lookups each: write them once per round.
-    users, created_users = user_versions(state, judged)
-    users = _write(users, "users")
-    playlists, created_playlists, births = playlist_versions(state, judged, users)
+    users = _write(user_versions(state, judged, created_users), "users")
+    playlists, births = playlist_versions(state, judged, users, created_playlists)
     births = _write(births, "births")
     playlists = _write(playlists, "playlist_names")
     members = _write(membership_versions(state, judged, births), "members")
@@ -472,6 +484,26 @@ def _write(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _narrowed(state: UserState, pre: DataFrame) -> UserState:
+    """The state with only the memberships of tracks some request can touch.
+
+    Requests reach memberships through their own track or a genre's best
+    song, so memberships of other tracks never change a status; the rounds
+    work on this smaller table and the full one is used once at the end.
+    """
+    touched = (
+        pre.select(F.col("track_id").alias("t"))
+        .unionByName(pre.select(F.col("best_track").alias("t")))
+        .where(F.col("t").isNotNull())
+        .distinct()
+    )
+    members = state.playlist_songs.join(touched, F.col("track_id") == F.col("t"), "left_semi")
+    return UserState(
+        state.app_users, state.playlists, _write(members, "touched_members"), state.songs,
+        state.last_user_id, state.last_playlist_id,
+    )
+
+
 def apply_requests(state: UserState, requests: DataFrame, max_rounds: int | None = None) -> ChangeResult:
     """Apply a request log to the user tables, one request at a time in ``seq`` order.
 
@@ -481,37 +513,49 @@ def apply_requests(state: UserState, requests: DataFrame, max_rounds: int | None
     """
     req = requests.select(*REQUEST_COLUMNS)
     pre = _write(static_status(req, state.songs), "requests")
-    statuses = pre.select(
+    ops = pre.select("seq", "op")
+    rounds_state = _narrowed(state, pre)
+    # First round: judge every request against the initial tables only.
+    nothing = pre.select(
         "seq",
-        F.coalesce("pre", F.lit("ok")).alias("status"),
+        F.lit("pending").alias("status"),
         F.lit(None).cast("long").alias("target_playlist"),
         F.lit(None).cast("timestamp").alias("member_since"),
     )
-    # First round: judge every request against the initial tables only.
-    nothing = pre.select("seq", F.lit("pending").alias("status"), F.lit(None).cast("long").alias("target_playlist"),
-                         F.lit(None).cast("timestamp").alias("member_since"))
     statuses = _write(nothing, "statuses")
+    reuse_users = reuse_playlists = None
     rounds = 0
     while True:
         rounds += 1
         started = time.time()
-        new, context = judge(state, pre, statuses)
+        new, context = judge(rounds_state, pre, statuses, reuse_users, reuse_playlists)
         new = _write(new, "statuses")
-        changed = (
+        diff = (
             new.alias("n")
             .join(statuses.alias("o"), "seq")
             .where(
                 ~F.col("n.status").eqNullSafe(F.col("o.status"))
                 | ~F.col("n.target_playlist").eqNullSafe(F.col("o.target_playlist"))
             )
+            .join(ops, "seq")
+            .groupBy("op")
             .count()
+            .collect()
         )
+        by_op = {r["op"]: r["count"] for r in diff}
+        changed = sum(by_op.values())
         log.info("change round %d: %d statuses changed (%.1fs)", rounds, changed, time.time() - started)
         statuses = new
         if changed == 0:
             break
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"request log did not settle within {max_rounds} rounds")
+        # Ids of created rows depend only on which creations are accepted.
+        reuse_users = context["created_users"] if not by_op.get("create_user") else None
+        reuse_playlists = context["created_playlists"] if not by_op.get("create_playlist") else None
+    judged = pre.join(statuses, "seq")
+    context["members"] = _write(membership_versions(state, judged, context["births"]), "members")
+    context["judged"] = judged
     return _result(state, pre, statuses, context, rounds)
 
 
