@@ -35,6 +35,7 @@ from cadenza.plans.load import (
     DEFAULT_CLOCK,
     feed_load_errors,
     loaded_catalog,
+    publish_if_valid,
     song_summary,
     user_catalog,
 )
@@ -302,8 +303,9 @@ def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every integrity violation of the loaded catalog plus the user tables."""
-    return I.validate_catalog(_catalog(spark, tables_dir), CLOCK)
+    """Every integrity violation of the loaded catalog plus the user tables; publishes only a clean catalog."""
+    _, violations = publish_if_valid(_catalog(spark, tables_dir), scratch_path(spark, "validated"), CLOCK)
+    return violations
 
 
 def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -171,7 +171,7 @@ def outcome_report(outcomes: DataFrame) -> DataFrame:
 
 
 def crud_script(state: UserState, clock: dt.datetime) -> list[dict]:
-    """The scripted change sequence of the reference workload, as a request log.
+    """The scripted demo change sequence, as a request log.
 
     Create ``demo_user``, create its playlist ``Weekend Queue``, add the best
     ``acoustic`` song to the lowest-id playlist of that name, rename it

@@ -155,6 +155,21 @@ def load_catalog(
     return cat
 
 
+def publish_if_valid(cat: Catalog, root: str, as_of: dt.datetime = DEFAULT_CLOCK) -> tuple[str | None, DataFrame]:
+    """Publish ``cat`` under ``root`` only if it breaks no integrity rule.
+
+    Returns (the published version or None, the violations).  The violations
+    are written next to the catalog root so they can be inspected either way.
+    """
+    spark = cat.raw_tracks.sparkSession
+    report = scratch_path(spark, "violations")
+    validate_catalog(cat, as_of).write.parquet(report)
+    violations = spark.read.parquet(report)
+    if violations.limit(1).count():
+        return None, violations
+    return write_catalog(cat, root), violations
+
+
 def song_summary(cat: Catalog) -> DataFrame:
     """One row per song: track_id, title, album, primary_artist, genre, popularity,
     duration_seconds, credit_count (distinct credited artists)."""
