@@ -43,12 +43,13 @@ def read_feed_stream(
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    reason = first_broken_rule()
+    judged = lines.withColumn("reason", first_broken_rule())
+    clean = F.col("reason").isNull()
     cols = [
-        F.when(reason.isNull(), strip_spaces(n)).otherwise(F.col(n)).alias(n) if n in FEED_TEXT_COLUMNS else F.col(n)
+        F.when(clean, strip_spaces(n)).otherwise(F.col(n)).alias(n) if n in FEED_TEXT_COLUMNS else F.col(n)
         for n, _ in FEED_COLUMNS
     ]
-    return lines.select(*cols, reason.alias("reason"))
+    return judged.select(*cols, "reason")
 
 
 def _epoch_writer(root: str):
