@@ -7,11 +7,11 @@ conflicts with a rename at seq 13, and so on.  Running the log request by
 request would put the whole log through one task, so it is solved instead as
 a fixpoint over whole-log DataFrame operations:
 
-1. Start from a guess of every request's status (each judged against the
+1. Start from a guess of every request's status (each decided against the
    initial tables).
 2. From the statuses, build the state timeline: every version of every user,
    playlist name and membership as an interval ``[from_seq, to_seq)``.
-3. Judge every request again against the state just before its ``seq``,
+3. Decide every request again against the state just before its ``seq``,
    found with interval joins on the entity keys.
 4. Repeat until no status changes.
 
@@ -157,23 +157,23 @@ def _first_after(events: DataFrame, key: str, alias: str) -> DataFrame:
     return events.groupBy(key).agg(F.min("seq").alias(alias))
 
 
-def created_user_ids(state: UserState, judged: DataFrame) -> DataFrame:
+def created_user_ids(state: UserState, with_status: DataFrame) -> DataFrame:
     """(seq, new_user_id) for accepted sign-ups: ids continue above the last one, in seq order."""
-    accepted = judged.where((F.col("op") == "create_user") & (F.col("status") == "ok")).select("seq")
+    accepted = with_status.where((F.col("op") == "create_user") & (F.col("status") == "ok")).select("seq")
     created, _ = assign_ids(accepted, ["seq"], "new_user_id", start=state.last_user_id)
     return _write(created, "created_users")
 
 
-def created_playlist_ids(state: UserState, judged: DataFrame) -> DataFrame:
+def created_playlist_ids(state: UserState, with_status: DataFrame) -> DataFrame:
     """(seq, new_playlist_id) for accepted playlist creations, in seq order."""
-    accepted = judged.where((F.col("op") == "create_playlist") & (F.col("status") == "ok")).select("seq")
+    accepted = with_status.where((F.col("op") == "create_playlist") & (F.col("status") == "ok")).select("seq")
     created, _ = assign_ids(accepted, ["seq"], "new_playlist_id", start=state.last_playlist_id)
     return _write(created, "created_playlists")
 
 
-def user_versions(state: UserState, judged: DataFrame, created_ids: DataFrame) -> DataFrame:
+def user_versions(state: UserState, with_status: DataFrame, created_ids: DataFrame) -> DataFrame:
     """Every user with [from_seq, to_seq), given ``created_ids`` (seq, new_user_id)."""
-    created = judged.join(created_ids, "seq").select("seq", "username", "email", "password_hash", "received_at", "new_user_id")
+    created = with_status.join(created_ids, "seq").select("seq", "username", "email", "password_hash", "received_at", "new_user_id")
     base = state.app_users.select(
         "user_id", "username", "email", "password_hash", "created_at", F.lit(0).cast("long").alias("from_seq")
     ).unionByName(
@@ -186,7 +186,7 @@ def user_versions(state: UserState, judged: DataFrame, created_ids: DataFrame) -
             F.col("seq").alias("from_seq"),
         )
     )
-    deletes = judged.where((F.col("op") == "delete_user") & (F.col("status") == "ok")).select("user_id", "seq")
+    deletes = with_status.where((F.col("op") == "delete_user") & (F.col("status") == "ok")).select("user_id", "seq")
     ends = base.select("user_id", "from_seq").join(deletes, "user_id").where(F.col("seq") > F.col("from_seq"))
     ends = ends.groupBy("user_id", "from_seq").agg(F.min("seq").alias("to_seq"))
     return base.join(ends, ["user_id", "from_seq"], "left").withColumn(
@@ -195,14 +195,14 @@ def user_versions(state: UserState, judged: DataFrame, created_ids: DataFrame) -
 
 
 def playlist_versions(
-    state: UserState, judged: DataFrame, users: DataFrame, created_ids: DataFrame
+    state: UserState, with_status: DataFrame, users: DataFrame, created_ids: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Every (playlist, name) version with [from_seq, to_seq), its owner and death.
 
     Returns (versions, births) where births holds one row per playlist with
     owner, created_date, updated_at, from_seq and death_seq.
     """
-    created = judged.join(created_ids, "seq").select("seq", "user_id", "playlist_name", "received_at", "new_playlist_id")
+    created = with_status.join(created_ids, "seq").select("seq", "user_id", "playlist_name", "received_at", "new_playlist_id")
     births = state.playlists.select(
         "playlist_id", "user_id", "name", "created_date", "updated_at", F.lit(0).cast("long").alias("from_seq")
     ).unionByName(
@@ -215,7 +215,7 @@ def playlist_versions(
             F.col("seq").alias("from_seq"),
         )
     )
-    deletes = judged.where((F.col("op") == "delete_playlist") & (F.col("status") == "ok")).select(
+    deletes = with_status.where((F.col("op") == "delete_playlist") & (F.col("status") == "ok")).select(
         "playlist_id", "seq"
     )
     own_end = (
@@ -245,7 +245,7 @@ def playlist_versions(
         )
         .drop("deleted_seq", "owner_from", "owner_to", "owner_death")
     )
-    renames = judged.where((F.col("op") == "rename_playlist") & (F.col("status") == "ok")).select(
+    renames = with_status.where((F.col("op") == "rename_playlist") & (F.col("status") == "ok")).select(
         "playlist_id", F.col("playlist_name").alias("name"), F.col("seq").alias("from_seq")
     )
     starts = births.select("playlist_id", "name", "from_seq").unionByName(renames)
@@ -261,7 +261,7 @@ def playlist_versions(
     return versions, births
 
 
-def membership_versions(state: UserState, judged: DataFrame, births: DataFrame) -> DataFrame:
+def membership_versions(state: UserState, with_status: DataFrame, births: DataFrame) -> DataFrame:
     """Every membership with [from_seq, to_seq) and the date_added it had."""
     given = state.playlist_songs.select(
         "playlist_id", "track_id", F.lit(0).cast("long").alias("seq"), F.col("date_added").alias("at"),
@@ -273,17 +273,17 @@ def membership_versions(state: UserState, judged: DataFrame, births: DataFrame)
     # keeps chains of requests on one membership out of the fixpoint.
     ok = F.col("status") == "ok"
     resolved = F.col("target_playlist").isNotNull()
-    adds = judged.where(ok & (F.col("op") == "add_song")).select(
+    adds = with_status.where(ok & (F.col("op") == "add_song")).select(
         "playlist_id", "track_id", "seq", F.col("received_at").alias("at"), F.lit(True).alias("is_add")
     )
-    top_adds = judged.where(resolved & (F.col("op") == "add_top_song") & F.col("status").isin("ok", "conflict")).select(
+    top_adds = with_status.where(resolved & (F.col("op") == "add_top_song") & F.col("status").isin("ok", "conflict")).select(
         F.col("target_playlist").alias("playlist_id"), F.col("best_track").alias("track_id"), "seq",
         F.col("received_at").alias("at"), F.lit(True).alias("is_add"),
     )
-    removes = judged.where(F.col("pre").isNull() & (F.col("op") == "remove_song")).select(
+    removes = with_status.where(F.col("pre").isNull() & (F.col("op") == "remove_song")).select(
         "playlist_id", "track_id", "seq", F.col("received_at").alias("at"), F.lit(False).alias("is_add")
     )
-    top_removes = judged.where(resolved & (F.col("op") == "remove_top_song")).select(
+    top_removes = with_status.where(resolved & (F.col("op") == "remove_top_song")).select(
         F.col("target_playlist").alias("playlist_id"), F.col("best_track").alias("track_id"), "seq",
         F.col("received_at").alias("at"), F.lit(False).alias("is_add"),
     )
@@ -311,7 +311,7 @@ def membership_versions(state: UserState, judged: DataFrame, births: DataFrame)
     ).where(F.col("from_seq") < F.col("to_seq"))
 
 
-# ------------------------------------------------------------- judging
+# ------------------------------------------------------------ deciding
 
 
 def _alive_at(versions: DataFrame, req: DataFrame, on: list[tuple[str, str]], cols: list[str], prefix: str) -> DataFrame:
@@ -329,7 +329,7 @@ def _alive_at(versions: DataFrame, req: DataFrame, on: list[tuple[str, str]], co
     return req.join(v, cond, "left")
 
 
-def judge(
+def decide_statuses(
     state: UserState,
     pre: DataFrame,
     statuses: DataFrame,
@@ -343,15 +343,15 @@ def judge(
     users and playlists are recomputed unless passed in (when no creation
     changed its status since they were computed).
     """
-    judged = pre.join(statuses, "seq")
-    created_users = created_users if created_users is not None else created_user_ids(state, judged)
-    created_playlists = created_playlists if created_playlists is not None else created_playlist_ids(state, judged)
+    with_status = pre.join(statuses, "seq")
+    created_users = created_users if created_users is not None else created_user_ids(state, with_status)
+    created_playlists = created_playlists if created_playlists is not None else created_playlist_ids(state, with_status)
     # The timelines are read by several lookups each: write them once per round.
-    users = _write(user_versions(state, judged, created_users), "users")
-    playlists, births = playlist_versions(state, judged, users, created_playlists)
+    users = _write(user_versions(state, with_status, created_users), "users")
+    playlists, births = playlist_versions(state, with_status, users, created_playlists)
     births = _write(births, "births")
     playlists = _write(playlists, "playlist_names")
-    members = _write(membership_versions(state, judged, births), "members")
+    members = _write(membership_versions(state, with_status, births), "members")
 
     need = pre.where(F.col("pre").isNull())
     ops = F.col("op")
@@ -452,7 +452,7 @@ def judge(
         "created_playlists": created_playlists,
         "births": births,
         "members": members,
-        "judged": judged,
+        "with_status": with_status,
     }
     return decided.unionByName(fixed), context
 
@@ -515,7 +515,7 @@ def apply_requests(state: UserState, requests: DataFrame, max_rounds: int | None
     pre = _write(static_status(req, state.songs), "requests")
     ops = pre.select("seq", "op")
     rounds_state = _narrowed(state, pre)
-    # First round: judge every request against the initial tables only.
+    # First round: decide every request against the initial tables only.
     nothing = pre.select(
         "seq",
         F.lit("pending").alias("status"),
@@ -528,7 +528,7 @@ def apply_requests(state: UserState, requests: DataFrame, max_rounds: int | None
     while True:
         rounds += 1
         started = time.time()
-        new, context = judge(rounds_state, pre, statuses, reuse_users, reuse_playlists)
+        new, context = decide_statuses(rounds_state, pre, statuses, reuse_users, reuse_playlists)
         new = _write(new, "statuses")
         diff = (
             new.alias("n")
@@ -553,9 +553,9 @@ def apply_requests(state: UserState, requests: DataFrame, max_rounds: int | None
         # Ids of created rows depend only on which creations are accepted.
         reuse_users = context["created_users"] if not by_op.get("create_user") else None
         reuse_playlists = context["created_playlists"] if not by_op.get("create_playlist") else None
-    judged = pre.join(statuses, "seq")
-    context["members"] = _write(membership_versions(state, judged, context["births"]), "members")
-    context["judged"] = judged
+    with_status = pre.join(statuses, "seq")
+    context["members"] = _write(membership_versions(state, with_status, context["births"]), "members")
+    context["with_status"] = with_status
     return _result(state, pre, statuses, context, rounds)
 
 
@@ -564,11 +564,11 @@ def _result(state: UserState, pre: DataFrame, statuses: DataFrame, context: dict
     playlists = context["playlists"]
     births = context["births"]
     members = context["members"]
-    judged = context["judged"]
+    with_status = context["with_status"]
     final_users = users.where(F.col("to_seq") == FOREVER).select(
         "user_id", "username", "email", "password_hash", "created_at"
     )
-    touches = judged.where(
+    touches = with_status.where(
         (F.col("status") == "ok") & F.col("op").isin("add_song", "remove_song", "rename_playlist")
     ).groupBy("playlist_id").agg(F.max(F.struct("seq", "received_at")).alias("_t"))
     final_names = playlists.where(F.col("to_seq") == FOREVER).select("playlist_id", "user_id", "name")

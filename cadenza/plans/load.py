@@ -72,14 +72,14 @@ def stage(spark: SparkSession, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     path = scratch_path(spark, "staging")
     # The rule check is computed once as a column; the stripped text columns
     # read it instead of repeating the 21-branch expression.
-    judged = feed.withColumn("outcome", F.coalesce(first_broken_rule(), F.lit("clean")))
+    with_status = feed.withColumn("outcome", F.coalesce(first_broken_rule(), F.lit("clean")))
     clean = F.col("outcome") == F.lit("clean")
     text = set(FEED_TEXT_COLUMNS)
     cols = [
         F.when(clean, strip_spaces(n)).otherwise(F.col(n)).alias(n) if n in text else F.col(n)
         for n, _ in FEED_COLUMNS
     ]
-    staged = judged.select(*cols, "outcome")
+    staged = with_status.select(*cols, "outcome")
     # A delivery of a few large unsplittable files scans in a few tasks, and
     # every later step would inherit that.  Spread such input evenly (round
     # robin, so a hot track or repeated blank lines cannot skew it); a feed

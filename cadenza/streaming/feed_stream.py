@@ -43,13 +43,13 @@ def read_feed_stream(
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    judged = lines.withColumn("reason", first_broken_rule())
+    with_status = lines.withColumn("reason", first_broken_rule())
     clean = F.col("reason").isNull()
     cols = [
         F.when(clean, strip_spaces(n)).otherwise(F.col(n)).alias(n) if n in FEED_TEXT_COLUMNS else F.col(n)
         for n, _ in FEED_COLUMNS
     ]
-    return judged.select(*cols, "reason")
+    return with_status.select(*cols, "reason")
 
 
 def _epoch_writer(root: str):
