@@ -329,50 +329,122 @@ def _alive_at(versions: DataFrame, req: DataFrame, on: list[tuple[str, str]], co
     return req.join(v, cond, "left")
 
 
+# Which ops read which part of the state.
+USER_LOOKUP_OPS = frozenset({"create_user", "delete_user", "create_playlist", "remove_top_song"})
+PLAYLIST_LOOKUP_OPS = frozenset(
+    {"create_playlist", "rename_playlist", "delete_playlist", "add_song", "add_top_song", "remove_top_song"}
+)
+MEMBER_OPS = frozenset({"add_song", "remove_song", "add_top_song", "remove_top_song"})
+
+
+def _static_users(state: UserState) -> DataFrame:
+    return state.app_users.select(
+        "user_id", "username", "email", "password_hash", "created_at",
+        F.lit(0).cast("long").alias("from_seq"), F.lit(FOREVER).cast("long").alias("to_seq"),
+    )
+
+
+def _static_playlists(state: UserState) -> tuple[DataFrame, DataFrame]:
+    births = state.playlists.select(
+        "playlist_id", "user_id", "name", "created_date", "updated_at",
+        F.lit(0).cast("long").alias("from_seq"), F.lit(FOREVER).cast("long").alias("death_seq"),
+    )
+    names = births.select("playlist_id", "user_id", "name", "from_seq", F.col("death_seq").alias("to_seq"))
+    return names, births
+
+
+def build_timelines(
+    state: UserState,
+    with_status: DataFrame,
+    created_users: DataFrame,
+    created_playlists: DataFrame,
+    present: frozenset[str] = frozenset(OPS),
+) -> dict:
+    """The state timelines the statuses imply, written once so several lookups can read them.
+
+    A part no present op can change or read is left as the given table,
+    valid from the start to the end of the log.
+    """
+    need_members = bool(present & MEMBER_OPS)
+    need_playlists = bool(present & PLAYLIST_LOOKUP_OPS) or need_members or "delete_playlist" in present
+    need_users = bool(present & USER_LOOKUP_OPS) or (need_playlists and "delete_user" in present)
+    users = _write(user_versions(state, with_status, created_users), "users") if need_users else _static_users(state)
+    if need_playlists:
+        playlists, births = playlist_versions(state, with_status, users, created_playlists)
+        births = _write(births, "births")
+        playlists = _write(playlists, "playlist_names")
+    else:
+        playlists, births = _static_playlists(state)
+    members = _write(membership_versions(state, with_status, births), "members") if need_members else None
+    return {
+        "users": users,
+        "playlists": playlists,
+        "births": births,
+        "members": members,
+        "created_users": created_users,
+        "created_playlists": created_playlists,
+        "with_status": with_status,
+    }
+
+
+def _no_ids(pre: DataFrame, col: str) -> DataFrame:
+    return pre.where(F.lit(False)).select("seq", F.lit(None).cast("long").alias(col))
+
+
 def decide_statuses(
     state: UserState,
     pre: DataFrame,
     statuses: DataFrame,
     created_users: DataFrame | None = None,
     created_playlists: DataFrame | None = None,
+    present: frozenset[str] = frozenset(OPS),
 ) -> tuple[DataFrame, dict]:
     """One round: the status of every request against the state the current statuses imply.
 
     ``pre`` holds the requests with their static checks; ``statuses`` holds
     (seq, status, target_playlist) from the previous round.  Ids of created
     users and playlists are recomputed unless passed in (when no creation
-    changed its status since they were computed).
+    changed its status since they were computed).  ``present`` names the ops
+    in the log: lookups no present op needs are skipped.
     """
     with_status = pre.join(statuses, "seq")
-    created_users = created_users if created_users is not None else created_user_ids(state, with_status)
-    created_playlists = created_playlists if created_playlists is not None else created_playlist_ids(state, with_status)
-    # The timelines are read by several lookups each: write them once per round.
-    users = _write(user_versions(state, with_status, created_users), "users")
-    playlists, births = playlist_versions(state, with_status, users, created_playlists)
-    births = _write(births, "births")
-    playlists = _write(playlists, "playlist_names")
-    members = _write(membership_versions(state, with_status, births), "members")
+    if created_users is None:
+        created_users = created_user_ids(state, with_status) if "create_user" in present else _no_ids(pre, "new_user_id")
+    if created_playlists is None:
+        created_playlists = (
+            created_playlist_ids(state, with_status) if "create_playlist" in present else _no_ids(pre, "new_playlist_id")
+        )
+    context = build_timelines(state, with_status, created_users, created_playlists, present)
+    users, playlists, members = context["users"], context["playlists"], context["members"]
 
     need = pre.where(F.col("pre").isNull())
     ops = F.col("op")
+    base = need
     # User alive by id (delete_user, create_playlist).
-    r = _alive_at(users, need.select("seq", "user_id"), [("user_id", "user_id")], [], "u_")
-    user_alive = r.groupBy("seq").agg(F.max(F.col("u_user_id").isNotNull()).alias("user_alive"))
+    if present & {"delete_user", "create_playlist"}:
+        r = _alive_at(users, need.select("seq", "user_id"), [("user_id", "user_id")], [], "u_")
+        base = base.join(r.groupBy("seq").agg(F.max(F.col("u_user_id").isNotNull()).alias("user_alive")), "seq", "left")
+    else:
+        base = base.withColumn("user_alive", F.lit(None).cast("boolean"))
     # Username or email taken (create_user); user by username (remove_top_song).
-    by_name = _alive_at(users, need.select("seq", "username"), [("username", "username")], ["user_id"], "n_")
-    by_name = by_name.groupBy("seq").agg(F.min("n_user_id").alias("named_user"))
-    by_mail = _alive_at(users, need.select("seq", "email"), [("email", "email")], ["user_id"], "e_")
-    by_mail = by_mail.groupBy("seq").agg(F.max(F.col("e_user_id").isNotNull()).alias("email_taken"))
+    if present & {"create_user", "remove_top_song"}:
+        by_name = _alive_at(users, need.select("seq", "username"), [("username", "username")], ["user_id"], "n_")
+        base = base.join(by_name.groupBy("seq").agg(F.min("n_user_id").alias("named_user")), "seq", "left")
+    else:
+        base = base.withColumn("named_user", F.lit(None).cast("long"))
+    if "create_user" in present:
+        by_mail = _alive_at(users, need.select("seq", "email"), [("email", "email")], ["user_id"], "e_")
+        base = base.join(by_mail.groupBy("seq").agg(F.max(F.col("e_user_id").isNotNull()).alias("email_taken")), "seq", "left")
+    else:
+        base = base.withColumn("email_taken", F.lit(None).cast("boolean"))
     # Playlist alive by id, with owner (rename, delete_playlist, add_song).
-    pl = _alive_at(playlists, need.select("seq", "playlist_id"), [("playlist_id", "playlist_id")], ["user_id"], "p_")
-    pl = pl.groupBy("seq").agg(F.min("p_user_id").alias("owner"), F.max(F.col("p_playlist_id").isNotNull()).alias("pl_alive"))
+    if present & {"rename_playlist", "delete_playlist", "add_song"}:
+        pl = _alive_at(playlists, need.select("seq", "playlist_id"), [("playlist_id", "playlist_id")], ["user_id"], "p_")
+        pl = pl.groupBy("seq").agg(F.min("p_user_id").alias("owner"), F.max(F.col("p_playlist_id").isNotNull()).alias("pl_alive"))
+        base = base.join(pl, "seq", "left")
+    else:
+        base = base.withColumn("owner", F.lit(None).cast("long")).withColumn("pl_alive", F.lit(None).cast("boolean"))
 
-    base = (
-        need.join(user_alive, "seq", "left")
-        .join(by_name, "seq", "left")
-        .join(by_mail, "seq", "left")
-        .join(pl, "seq", "left")
-    )
     # The owner to look a name up under: the creator, the renamed playlist's
     # owner, or the user named by a top-song removal.
     base = base.withColumn(
@@ -381,19 +453,30 @@ def decide_statuses(
         .when(ops == "rename_playlist", F.col("owner"))
         .when(ops == "remove_top_song", F.col("named_user")),
     )
-    same = _alive_at(
-        playlists,
-        base.select("seq", "name_owner", "playlist_name", F.col("playlist_id").alias("self_id")),
-        [("name_owner", "user_id"), ("playlist_name", "name")],
-        ["playlist_id"],
-        "s_",
-    )
-    same = same.groupBy("seq").agg(
-        F.max(F.col("s_playlist_id").isNotNull() & (F.col("s_playlist_id") != F.coalesce(F.col("self_id"), F.lit(-1)))).alias("name_taken_other"),
-        F.min("s_playlist_id").alias("owned_named"),
-    )
-    lowest = lowest_named(playlists, base.where(ops == "add_top_song").select("seq", "playlist_name"))
-    base = base.join(same, "seq", "left").join(lowest, "seq", "left")
+    if present & {"create_playlist", "rename_playlist", "remove_top_song"}:
+        same = _alive_at(
+            playlists,
+            base.select("seq", "name_owner", "playlist_name", F.col("playlist_id").alias("self_id")),
+            [("name_owner", "user_id"), ("playlist_name", "name")],
+            ["playlist_id"],
+            "s_",
+        )
+        same = same.groupBy("seq").agg(
+            F.max(
+                F.col("s_playlist_id").isNotNull() & (F.col("s_playlist_id") != F.coalesce(F.col("self_id"), F.lit(-1)))
+            ).alias("name_taken_other"),
+            F.min("s_playlist_id").alias("owned_named"),
+        )
+        base = base.join(same, "seq", "left")
+    else:
+        base = base.withColumn("name_taken_other", F.lit(None).cast("boolean")).withColumn(
+            "owned_named", F.lit(None).cast("long")
+        )
+    if "add_top_song" in present:
+        lowest = lowest_named(playlists, base.where(ops == "add_top_song").select("seq", "playlist_name"))
+        base = base.join(lowest, "seq", "left")
+    else:
+        base = base.withColumn("lowest_named", F.lit(None).cast("long"))
     base = base.withColumn(
         "target_playlist",
         F.when(ops == "add_top_song", F.col("lowest_named"))
@@ -403,17 +486,22 @@ def decide_statuses(
         "target_track",
         F.when(ops.isin("add_top_song", "remove_top_song"), F.col("best_track")).otherwise(F.col("track_id")),
     )
-    mem = _alive_at(
-        members,
-        base.select("seq", "target_playlist", "target_track"),
-        [("target_playlist", "playlist_id"), ("target_track", "track_id")],
-        ["date_added"],
-        "m_",
-    )
-    mem = mem.groupBy("seq").agg(
-        F.max(F.col("m_from_seq").isNotNull()).alias("member"), F.min("m_date_added").alias("member_since")
-    )
-    base = base.join(mem, "seq", "left")
+    if members is not None:
+        mem = _alive_at(
+            members,
+            base.select("seq", "target_playlist", "target_track"),
+            [("target_playlist", "playlist_id"), ("target_track", "track_id")],
+            ["date_added"],
+            "m_",
+        )
+        mem = mem.groupBy("seq").agg(
+            F.max(F.col("m_from_seq").isNotNull()).alias("member"), F.min("m_date_added").alias("member_since")
+        )
+        base = base.join(mem, "seq", "left")
+    else:
+        base = base.withColumn("member", F.lit(None).cast("boolean")).withColumn(
+            "member_since", F.lit(None).cast("timestamp")
+        )
 
     def t(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(False))
@@ -445,15 +533,6 @@ def decide_statuses(
         "seq", F.col("pre").alias("status"), F.lit(None).cast("long").alias("target_playlist"),
         F.lit(None).cast("timestamp").alias("member_since"),
     )
-    context = {
-        "users": users,
-        "created_users": created_users,
-        "playlists": playlists,
-        "created_playlists": created_playlists,
-        "births": births,
-        "members": members,
-        "with_status": with_status,
-    }
     return decided.unionByName(fixed), context
 
 
@@ -514,6 +593,8 @@ def apply_requests(state: UserState, requests: DataFrame, max_rounds: int | None
     req = requests.select(*REQUEST_COLUMNS)
     pre = _write(static_status(req, state.songs), "requests")
     ops = pre.select("seq", "op")
+    # The ops in the log: at most one row per known op.
+    present = frozenset(r["op"] for r in pre.where(F.col("op").isin(*OPS)).select("op").distinct().collect())
     rounds_state = _narrowed(state, pre)
     # First round: decide every request against the initial tables only.
     nothing = pre.select(
@@ -528,7 +609,7 @@ def apply_requests(state: UserState, requests: DataFrame, max_rounds: int | None
     while True:
         rounds += 1
         started = time.time()
-        new, context = decide_statuses(rounds_state, pre, statuses, reuse_users, reuse_playlists)
+        new, context = decide_statuses(rounds_state, pre, statuses, reuse_users, reuse_playlists, present)
         new = _write(new, "statuses")
         diff = (
             new.alias("n")
@@ -553,10 +634,9 @@ def apply_requests(state: UserState, requests: DataFrame, max_rounds: int | None
         # Ids of created rows depend only on which creations are accepted.
         reuse_users = context["created_users"] if not by_op.get("create_user") else None
         reuse_playlists = context["created_playlists"] if not by_op.get("create_playlist") else None
-    with_status = pre.join(statuses, "seq")
-    context["members"] = _write(membership_versions(state, with_status, context["births"]), "members")
-    context["with_status"] = with_status
-    return _result(state, pre, statuses, context, rounds)
+    # The final tables: every timeline, over the full membership table.
+    final = build_timelines(state, pre.join(statuses, "seq"), context["created_users"], context["created_playlists"])
+    return _result(state, pre, statuses, final, rounds)
 
 
 def _result(state: UserState, pre: DataFrame, statuses: DataFrame, context: dict, rounds: int) -> ChangeResult:
