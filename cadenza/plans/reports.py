@@ -48,10 +48,16 @@ def browse_catalog(cat: Catalog, limit: int = 25) -> DataFrame:
     Order: popularity descending, title, track_id.  Uncredited songs never appear.
     """
     credited = cat.songs.join(cat.song_artists.select("song_id"), "song_id", "left_semi")
-    top = credited.orderBy(F.desc("popularity"), "title", "track_id").limit(limit)
+    top = credited.select(
+        "song_id", "track_id", "title", "album_id", "genre", "popularity", "duration_seconds"
+    ).orderBy(F.desc("popularity"), "title", "track_id").limit(limit)
+    # The k rows are used once: joined to their credits and aggregated, so the
+    # top-k is not computed a second time to filter the credits.
+    with_credits = top.join(credit_names(cat), "song_id").groupBy(*top.columns).agg(
+        ordered_names("billing_order", "name").alias("artists")
+    )
     return (
-        top.join(credit_strings(cat, top), "song_id")
-        .join(album_titles(cat), "album_id")
+        with_credits.join(album_titles(cat), "album_id")
         .select(
             "track_id",
             F.col("title").alias("track_name"),
@@ -196,24 +202,21 @@ def search_songs(
     """
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must not be negative")
-    songs = cat.songs
+    shown = ["song_id", "track_id", "title", "album_id", "genre", "popularity", "duration_ms", "explicit",
+             "danceability", "energy", "valence", "tempo"]
+    songs = cat.songs.select(*shown)
     if genre:
         songs = songs.where(F.col("genre") == F.lit(genre))
-    credits = credit_names(cat)
-    pairs = songs.join(credits, "song_id", "left")
+    pairs = songs.join(credit_names(cat), "song_id", "left")
     if search:
         pattern = like_pattern(f"%{search}%")
         pairs = pairs.where(F.col("title").ilike(pattern) | F.col("name").ilike(pattern))
-    passing = pairs.groupBy("song_id").agg(ordered_names("billing_order", "name").alias("artists"))
-    page = (
-        songs.join(passing, "song_id", "left_semi")
-        .orderBy(F.desc("popularity"), "track_id")
-        .offset(offset)
-        .limit(limit)
-    )
+    # One row per passing song, its columns carried through the aggregation so
+    # the matches are computed once.
+    passing = pairs.groupBy(*shown).agg(ordered_names("billing_order", "name").alias("artists"))
+    page = passing.orderBy(F.desc("popularity"), "track_id").offset(offset).limit(limit)
     return (
-        page.join(passing, "song_id")
-        .join(album_titles(cat, "album"), "album_id")
+        page.join(album_titles(cat, "album"), "album_id")
         .select(
             "track_id",
             "title",
