@@ -384,6 +384,7 @@ def build_timelines(
         "created_users": created_users,
         "created_playlists": created_playlists,
         "with_status": with_status,
+        "complete": need_users and need_playlists,
     }
 
 
@@ -634,8 +635,16 @@ def apply_requests(state: UserState, requests: DataFrame, max_rounds: int | None
         # Ids of created rows depend only on which creations are accepted.
         reuse_users = context["created_users"] if not by_op.get("create_user") else None
         reuse_playlists = context["created_playlists"] if not by_op.get("create_playlist") else None
-    # The final tables: every timeline, over the full membership table.
-    final = build_timelines(state, pre.join(statuses, "seq"), context["created_users"], context["created_playlists"])
+    # The final tables: every timeline, over the full membership table.  The
+    # last round already built the user and playlist timelines from these
+    # statuses when its ops needed them; only the rest is built again.
+    with_status = pre.join(statuses, "seq")
+    if context["complete"]:
+        final = dict(context)
+        final["with_status"] = with_status
+        final["members"] = _write(membership_versions(state, with_status, context["births"]), "members")
+    else:
+        final = build_timelines(state, with_status, context["created_users"], context["created_playlists"])
     return _result(state, pre, statuses, final, rounds)
 
 
