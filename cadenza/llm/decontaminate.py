@@ -153,6 +153,7 @@ def remove_contaminated(
     """
     found = find_contamination(docs, benchmark, size, id_col, text_col).where(F.size("spans") > 0)
     found = found.select(F.col("id").alias("_hit_id"), F.col("digest").alias("_hit_digest"), F.col("spans").alias("_hit_spans"))
+    found = found.dropDuplicates(["_hit_id", "_hit_digest"]).hint("merge")  # grows with the documents
     same = docs[id_col].eqNullSafe(F.col("_hit_id")) & (F.xxhash64(docs[text_col]) == F.col("_hit_digest"))
     if drop_documents:
         return docs.join(found, same, "left_anti")
@@ -163,4 +164,4 @@ def remove_contaminated(
         lambda _, i: ~F.exists("_hit_spans", lambda s: (i - lead >= s["start"]) & (i - lead < s["end"])),
     )
     cut = F.when(F.col("_hit_spans").isNull(), F.col(text_col)).otherwise(F.array_join(kept, ""))
-    return docs.join(found.dropDuplicates(["_hit_id", "_hit_digest"]), same, "left").withColumn(text_col, cut).select(docs.columns)
+    return docs.join(found, same, "left").withColumn(text_col, cut).select(docs.columns)

@@ -69,22 +69,22 @@ def _groups(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
             start, size = i + 1, 0
 
 
-def count_grams(docs: DataFrame, text_col: str, target_col: str) -> DataFrame:
-    """(gram, target, background): counts over the rows marked as target, and over all rows."""
+def count_grams(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """How often each 4-gram stands in all rows of ``docs``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, CLASSES**ORDER), np.int64)
+        total = np.zeros(CLASSES**ORDER, np.int64)
         for batch in batches:
-            for target in (False, True):
-                texts = [t or b"" for t in batch["text"][batch["target"] == target]]
-                for _, group in _groups(texts):
-                    total[int(target)] += np.bincount(grams(group)[0], minlength=CLASSES**ORDER)
-        seen = np.flatnonzero(total.any(0))
-        yield pd.DataFrame({"gram": seen, "target": total[1, seen], "background": total[:, seen].sum(0)})
+            for _, group in _groups([t or b"" for t in batch["text"]]):
+                total += np.bincount(grams(group)[0], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"gram": seen, "n": total[seen]})
 
-    rows = docs.select(F.col(text_col).cast("binary").alias("text"), F.coalesce(target_col, F.lit(False)).alias("target"))
-    partial = rows.mapInPandas(count, "gram int, target bigint, background bigint")
-    return partial.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    partial = docs.select(F.col(text_col).cast("binary").alias("text")).mapInPandas(count, "gram int, n bigint")
+    table = partial.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(CLASSES**ORDER)
+    counts[table["gram"]] = table["n"]
+    return counts
 
 
 def losses(counts: np.ndarray, strength: float = 20.0) -> np.ndarray:
@@ -101,20 +101,15 @@ def losses(counts: np.ndarray, strength: float = 20.0) -> np.ndarray:
     return -np.log2(estimate).ravel().astype(np.float32)
 
 
-def score_documents(
-    docs: DataFrame, target_col: str, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_chars, target_loss, background_loss, score) for every row of ``docs``.
 
-    ``target_col`` is a boolean column that marks target documents; null is false.
-    ``n_chars`` counts UTF-8 bytes.  Null and empty texts have no characters; their
-    losses and score are null.  Repeated rows are counted and scored each time.
-    Without target documents the target model is uniform.
+    ``target`` holds the texts of the target corpus.  ``n_chars`` counts UTF-8 bytes.
+    Null and empty texts have no characters; their losses and score are null.  Repeated
+    rows are counted and scored each time.  Without target texts the target model is uniform.
     """
-    table = count_grams(docs, text_col, target_col).toPandas()
-    counts = np.zeros((2, CLASSES**ORDER))
-    counts[0, table["gram"]], counts[1, table["gram"]] = table["target"], table["background"]
-    if counts[0].sum():
+    counts = [count_grams(target, text_col), count_grams(docs, text_col)]
+    if counts[0].any() and counts[1].any():
         counts[1] *= counts[0].sum() / counts[1].sum()
     shared = docs.sparkSession.sparkContext.broadcast(np.stack([losses(c) for c in counts]))
 

@@ -103,6 +103,20 @@ def tempered(sums: np.ndarray, exponent: float) -> np.ndarray:
     return raised / max(raised.sum(), 1e-12)
 
 
+def reachable(shares: np.ndarray, tokens: np.ndarray, total: float, most: float = 0.9) -> np.ndarray:
+    """``shares`` of ``total``, where no level is asked for over ``most`` of its tokens and the others fill in."""
+    limit = np.maximum(most * tokens, tokens * min(1.0, total / max(tokens.sum(), 1e-12))) / max(total, 1e-12)
+    shares, full = shares / max(shares.sum(), 1e-12), np.zeros(len(shares), bool)
+    while (over := (shares > limit) & ~full).any():
+        full |= over
+        shares = np.where(full, limit, shares)
+        rest = shares[~full].sum()
+        if rest <= 0:
+            break
+        shares[~full] *= max(1 - limit[full].sum(), 0.0) / rest
+    return shares
+
+
 def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
@@ -117,6 +131,7 @@ def sampling_probabilities(
     """``docs`` with ``_mix`` struct<topic, tokens, probability, error>.
 
     ``targets`` gives the share of each level of a dimension; levels not named get 0.
+    A share that a level has too few tokens for is lowered and the others rise.
     A dimension without targets is tempered by its exponent (0.5 by default), which
     lifts small levels and lowers a level that holds much of the corpus.  ``share`` is
     the part of all tokens to sample.  Null sources and languages are levels of their
@@ -128,16 +143,17 @@ def sampling_probabilities(
     if len(cells) > MAX_CELLS:
         raise ValueError(f"more than {MAX_CELLS} combinations of source, language and topic")
     tokens = cells["tokens"].to_numpy(float)
-    levels, shares = [], []
+    levels, shares, total = [], [], share * tokens.sum()
     for name, column in zip(DIMENSIONS, ("c0", "c1", "c2")):
         level, values = pd.factorize(cells[column], use_na_sentinel=False)
-        asked = (targets or {}).get(name)
+        asked, held = (targets or {}).get(name), np.bincount(level, tokens, len(values))
         if asked is None:
-            shares.append(tempered(np.bincount(level, tokens, len(values)), (exponents or {}).get(name, 0.5)))
+            wanted = tempered(held, (exponents or {}).get(name, 0.5))
         else:
-            shares.append(np.array([asked.get(None if pd.isna(v) else v, 0.0) for v in values], float))
+            wanted = np.array([asked.get(None if pd.isna(v) else v, 0.0) for v in values], float)
+        shares.append(reachable(wanted, held, total))
         levels.append(level)
-    fit = rake(tokens, levels, shares, share * tokens.sum())
+    fit = rake(tokens, levels, shares, total)
     rates = np.divide(fit.tokens, tokens, out=np.full(len(tokens), share), where=tokens > 0)
     rows = [
         (None if pd.isna(a) else a, None if pd.isna(b) else b, int(c), float(p), float(fit.error))

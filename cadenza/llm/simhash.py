@@ -225,4 +225,5 @@ def keep_one_per_component(
     """
     found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
     extra = found.where("id != component_id").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(extra, id_col, "left_anti")
+    # The ids to drop grow with the documents, so they are joined by a shuffle at every size.
+    return docs.join(extra.hint("merge"), id_col, "left_anti")

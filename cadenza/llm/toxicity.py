@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.text import word_bytes
+from cadenza.session import checkpoint_root
 
 BUCKETS = 1 << 20
 #: Lengths in bytes of the word beginnings that are terms beside the word itself.
@@ -64,8 +65,6 @@ def fit_rows(
     rows: list[np.ndarray],
     labels: np.ndarray,
     rank: int = 4,
-    min_docs: int = 3,
-    max_terms: int = 1024,
     rounds: int = 200,
     rate: float = 0.15,
     shrink: float = 3e-4,
@@ -73,9 +72,8 @@ def fit_rows(
 ) -> ToxicityModel:
     """Fit on the bucket sets of labelled texts by proximal gradient steps with AdaGrad rates.
 
-    Of the buckets seen in at least ``min_docs`` texts, the ``max_terms`` whose presence
-    differs most between the labels (by z-score) are fitted.  ``shrink`` is the penalty
-    that pulls weights, and each bucket's factors as a group, to exactly zero.
+    ``shrink`` is the penalty that pulls weights, and each bucket's factors as a group, to
+    exactly zero.
     Without labelled rows of both kinds every score is the share of label 1 (0 if none).
     """
     y = np.asarray(labels, float)
@@ -86,14 +84,9 @@ def fit_rows(
         return ToxicityModel(bias, slot, np.zeros(1, np.float32), empty)
     buckets = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
     doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    seen = np.bincount(buckets, minlength=BUCKETS)
-    in_toxic = np.bincount(buckets, y[doc], BUCKETS)
-    spread = np.sqrt(np.maximum(seen * (1 - seen / len(y)) * share * (1 - share), 1e-9))
-    differs = np.where(seen >= min_docs, np.abs(in_toxic - seen * share) / spread, 0)
-    common = np.sort(np.argsort(-differs, kind="stable")[: min(max_terms, int((differs > 0).sum()))])
+    common = np.unique(buckets)
     slot[common] = np.arange(1, len(common) + 1)
-    term = slot[buckets]
-    doc, term = doc[term > 0], term[term > 0] - 1
+    term = slot[buckets] - 1
     n, m = len(rows), len(common)
     rng = np.random.default_rng(seed)
     w, v = np.zeros(m), rng.normal(0, 0.05, (m, rank))
@@ -125,13 +118,29 @@ def fit_rows(
     return ToxicityModel(float(bias), slot, weights, np.vstack([empty, v[live]]).astype(np.float32))
 
 
+def telling_terms(rows: DataFrame, min_docs: int = 3, max_terms: int = 1024) -> list[int]:
+    """The buckets whose presence differs most between the labels of ``rows`` (label, buckets), by z-score."""
+    n, toxic = rows.agg(F.count("*"), F.sum("label")).first()
+    if not toxic or toxic == n:
+        return []
+    share = toxic / n
+    seen = rows.select("label", F.explode("buckets").alias("bucket")).groupBy("bucket")
+    seen = seen.agg(F.count("*").alias("docs"), F.sum("label").alias("toxic")).where(F.col("docs") >= min_docs)
+    spread = F.sqrt(F.col("docs") * (1 - F.col("docs") / n) * share * (1 - share))
+    differs = F.abs(F.col("toxic") - F.col("docs") * share) / spread
+    best = seen.where(F.col("docs") < n).orderBy(F.desc(differs), "bucket").limit(max_terms)
+    return [row["bucket"] for row in best.collect()]
+
+
 def fit(labelled: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Fit on a table of texts with 0/1 labels; rows with a null label are ignored.
 
-    At most ``TRAIN_ROWS`` rows are used, those with the smallest hash of their id.
+    At most ``TRAIN_ROWS`` rows are used, those with the smallest hash of their id (and
+    rows that repeat the last one's id).  Only their most telling terms reach the driver.
     """
+    checkpoint_root(labelled.sparkSession)
 
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<int>")
     def buckets(texts: pd.Series) -> pd.Series:
         return texts.map(term_buckets)
 
@@ -139,11 +148,17 @@ def fit(labelled: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", t
     order = F.xxhash64(F.col(id_col))
     bound = known.select(order.alias("o")).orderBy("o").limit(TRAIN_ROWS).agg(F.max("o")).first()[0]
     chosen = known.where(order <= bound) if bound is not None else known.where("false")
-    sample = chosen.select(
+    rows = chosen.select(
         F.col(label_col).cast("int").alias("label"), buckets(F.col(text_col).cast("binary")).alias("buckets")
-    ).toPandas()
-    rows = [np.asarray(r, np.int64) for r in sample["buckets"]]
-    return fit_rows(rows, sample["label"].to_numpy())
+    ).checkpoint()
+    terms = np.array(telling_terms(rows), np.int32)
+
+    @F.pandas_udf("array<int>")
+    def told(found: pd.Series) -> pd.Series:
+        return found.map(lambda b: b[np.isin(b, terms)])
+
+    sample = rows.select("label", told("buckets").alias("buckets")).toPandas()
+    return fit_rows([np.asarray(r, np.int64) for r in sample["buckets"]], sample["label"].to_numpy())
 
 
 def with_score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
