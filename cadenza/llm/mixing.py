@@ -6,7 +6,9 @@ targets.  A cell's fitted tokens over its present tokens is the probability with
 which each of its documents is sampled.
 
 Documents have no topic of their own, so topics are found as clusters of hashed word
-frequencies.  Their centres are placed on a bounded sample; every document is assigned.
+frequencies.  Frequencies are taken relative to the mean of the document's language, else
+clusters would repeat the languages and their targets would conflict.  Means and centres come
+from a bounded sample; every document is assigned.
 """
 
 from __future__ import annotations
@@ -39,8 +41,21 @@ def word_frequencies(text: bytes | None) -> np.ndarray:
     return np.sqrt(counts / max(len(found), 1))
 
 
-def topic_centres(docs: DataFrame, text_col: str = "text", topics: int = TOPICS) -> np.ndarray:
-    """Cluster centres, one row for each topic, from a sample of ``docs``."""
+@dataclass(frozen=True)
+class TopicModel:
+    """Mean word frequencies of each language (None: of all documents), and topic centres around them."""
+
+    means: dict[str | None, np.ndarray]
+    centres: np.ndarray
+
+    def topics(self, frequencies: np.ndarray, languages: pd.Series) -> np.ndarray:
+        """The nearest centre of each row."""
+        points = frequencies - np.array([self.means.get(lang, self.means[None]) for lang in languages])
+        return ((self.centres**2).sum(1) - 2 * points @ self.centres.T).argmin(1)
+
+
+def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = TOPICS) -> TopicModel:
+    """Place topic centres on a sample of ``docs``; an empty table has the single topic 0."""
 
     @F.pandas_udf("array<double>")
     def frequencies(texts: pd.Series) -> pd.Series:
@@ -49,22 +64,26 @@ def topic_centres(docs: DataFrame, text_col: str = "text", topics: int = TOPICS)
     order = F.xxhash64(text_col)
     bound = docs.select(order.alias("o")).orderBy("o").limit(SAMPLE_DOCS).agg(F.max("o")).first()[0]
     if bound is None:
-        return np.zeros((1, WORD_BUCKETS))
-    sample = docs.where(order <= bound).select(text_col).distinct()
-    points = sample.select(array_to_vector(frequencies(F.col(text_col).cast("binary"))).alias("features"))
-    return np.array(KMeans(k=topics, seed=1, maxIter=20).fit(points).clusterCenters())
+        return TopicModel({None: np.zeros(WORD_BUCKETS)}, np.zeros((1, WORD_BUCKETS)))
+    sample = docs.where(order <= bound).select(F.col("lang").cast("string").alias("lang"), text_col).distinct()
+    rows = sample.select("lang", frequencies(F.col(text_col).cast("binary")).alias("f")).orderBy("lang", "f").toPandas()
+    points = np.stack(rows["f"])
+    means = {lang: points[at].mean(0) for lang, at in rows.groupby("lang").indices.items()} | {None: points.mean(0)}
+    centred = points - np.array([means.get(lang, means[None]) for lang in rows["lang"]])
+    table = docs.sparkSession.createDataFrame([(p.tolist(),) for p in centred], "f array<double>")
+    model = KMeans(k=topics, seed=1, maxIter=20).fit(table.select(array_to_vector("f").alias("features")))
+    return TopicModel(means, np.array(model.clusterCenters()))
 
 
-def with_topic_and_tokens(docs: DataFrame, centres: np.ndarray, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``_mix`` struct<topic:int, tokens:bigint>: the nearest centre and the number of words."""
+def with_topic_and_tokens(docs: DataFrame, model: TopicModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``_mix`` struct<topic:int, tokens:bigint>: the document's topic and number of words."""
 
     @F.pandas_udf("topic int, tokens bigint")
-    def assign(texts: pd.Series) -> pd.DataFrame:
-        points = np.array([word_frequencies(t) for t in texts]).reshape(len(texts), WORD_BUCKETS)
-        far = (centres**2).sum(1) - 2 * points @ centres.T
-        return pd.DataFrame({"topic": far.argmin(1), "tokens": [len(word_bytes(t)) for t in texts]})
+    def assign(texts: pd.Series, languages: pd.Series) -> pd.DataFrame:
+        frequencies = np.array([word_frequencies(t) for t in texts]).reshape(len(texts), WORD_BUCKETS)
+        return pd.DataFrame({"topic": model.topics(frequencies, languages), "tokens": [len(word_bytes(t)) for t in texts]})
 
-    return docs.withColumn("_mix", assign(F.col(text_col).cast("binary")))
+    return docs.withColumn("_mix", assign(F.col(text_col).cast("binary"), F.col("lang").cast("string")))
 
 
 @dataclass(frozen=True)
@@ -137,7 +156,7 @@ def sampling_probabilities(
     the part of all tokens to sample.  Null sources and languages are levels of their
     own.  Texts without words have no tokens and get ``share`` as probability.
     """
-    assigned = with_topic_and_tokens(docs, topic_centres(docs, text_col), text_col)
+    assigned = with_topic_and_tokens(docs, fit_topics(docs, text_col), text_col)
     cell = [F.col("source").cast("string").alias("c0"), F.col("lang").cast("string").alias("c1"), F.col("_mix.topic").alias("c2")]
     cells = assigned.groupBy(*cell).agg(F.sum("_mix.tokens").alias("tokens")).limit(MAX_CELLS + 1).toPandas()
     if len(cells) > MAX_CELLS:
