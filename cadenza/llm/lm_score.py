@@ -69,21 +69,23 @@ def _groups(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
             start, size = i + 1, 0
 
 
-def count_grams(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How often each 4-gram stands in all rows of ``docs``."""
+def count_grams(docs: DataFrame) -> np.ndarray:
+    """How often each 4-gram stands in the rows of ``docs`` (text, target) marked as target, and in all rows."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES**ORDER, np.int64)
+        total = np.zeros((2, CLASSES**ORDER), np.int64)
         for batch in batches:
-            for _, group in _groups([t or b"" for t in batch["text"]]):
-                total += np.bincount(grams(group)[0], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": seen, "n": total[seen]})
-
-    partial = docs.select(F.col(text_col).cast("binary").alias("text")).mapInPandas(count, "gram int, n bigint")
-    table = partial.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(CLASSES**ORDER)
-    counts[table["gram"]] = table["n"]
+            for kind, marked in enumerate((True, False)):
+                for _, group in _groups([t or b"" for t in batch["text"][batch["target"] == marked]]):
+                    total[kind] += np.bincount(grams(group)[0], minlength=CLASSES**ORDER)
+        seen = np.flatnonzero(total.any(0))
+        yield pd.DataFrame({"gram": seen, "target": total[0, seen], "other": total[1, seen]})
+
+    partial = docs.mapInPandas(count, "gram int, target bigint, other bigint")
+    table = partial.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("other").alias("other")).toPandas()
+    counts = np.zeros((2, CLASSES**ORDER))
+    counts[0, table["gram"]] = table["target"]
+    counts[1, table["gram"]] = table["target"] + table["other"]
     return counts
 
 
@@ -104,12 +106,17 @@ def losses(counts: np.ndarray, strength: float = 20.0) -> np.ndarray:
 def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_chars, target_loss, background_loss, score) for every row of ``docs``.
 
-    ``target`` holds the texts of the target corpus.  ``n_chars`` counts UTF-8 bytes.
+    ``target`` holds the ids of the target documents.  ``n_chars`` counts UTF-8 bytes.
     Null and empty texts have no characters; their losses and score are null.  Repeated
     rows are counted and scored each time.  Without target texts the target model is uniform.
     """
-    counts = [count_grams(target, text_col), count_grams(docs, text_col)]
-    if counts[0].any() and counts[1].any():
+    ids = target.select(F.col(id_col).alias("_target_id")).where("_target_id IS NOT NULL").distinct()
+    # The ids grow with the documents, so they are joined by a shuffle at every size.
+    marked = docs.join(ids.hint("merge"), F.col(id_col) == F.col("_target_id"), "left").select(
+        F.col(text_col).cast("binary").alias("text"), F.col("_target_id").isNotNull().alias("target")
+    )
+    counts = count_grams(marked)
+    if counts[0].any():
         counts[1] *= counts[0].sum() / counts[1].sum()
     shared = docs.sparkSession.sparkContext.broadcast(np.stack([losses(c) for c in counts]))
 

@@ -55,11 +55,9 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_by_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with how much closer it is to documents labelled good than to all documents."""
-    docs = _table(spark, tables_dir, "documents")
-    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
-    # Labels grow with the documents, so they are joined by a shuffle at every size.
-    target = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi")
-    return lm_score.score_documents(docs, target).withColumnRenamed("id", "doc_id")
+    good = _table(spark, tables_dir, "labels").where("quality = 1")
+    scored = lm_score.score_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"), good)
+    return scored.withColumnRenamed("id", "doc_id")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
