@@ -99,8 +99,9 @@ class _Blocks(HTMLParser):
             self.link_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Treat every ``<![...`` as a comment up to the next ``>``, as browsers do."""
-        return self.parse_bogus_comment(i)
+        """Treat every ``<![...`` as a comment up to the next ``>`` or the end, as browsers do."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
