@@ -392,8 +392,12 @@ def empty_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 _CHANGE_RUNS: dict[tuple[str, str], tuple[str, object]] = {}
 
 
-def _start_state(spark: SparkSession, tables_dir: str):
-    cat = _catalog(spark, tables_dir)
+# Requests whose outcome depends on which songs the catalog holds; the others never load the feed.
+_SONG_OPS = {"add_song", "add_top_song", "remove_top_song"}
+
+
+def _start_state(spark: SparkSession, tables_dir: str, op: str | None = None):
+    cat = _catalog(spark, tables_dir) if op is None or op in _SONG_OPS else user_catalog(spark, tables_dir)
     return CH.initial_state(spark, cat.app_users, cat.playlists, cat.playlist_songs, cat.songs)
 
 
@@ -404,7 +408,7 @@ def _requests(spark: SparkSession, tables_dir: str, op: str | None = None) -> Da
 
 def _single_op(spark: SparkSession, tables_dir: str, op: str):
     """Apply one op's requests to the given tables and commit the changed tables."""
-    state = _start_state(spark, tables_dir)
+    state = _start_state(spark, tables_dir, op)
     result = CH.apply_requests(state, _requests(spark, tables_dir, op))
     root = scratch_path(spark, f"changes-{op}")
     CL.commit(spark, root, result, 0)
@@ -692,10 +696,9 @@ def stream_track_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return FS.run_feed_load(
         spark,
-        tables_dir,
+        f"{tables_dir}/track_feed.parquet",
         scratch_path(spark, "feed-stream"),
         scratch_path(spark, "feed-stream-ckpt"),
-        file_pattern="track_feed.parquet",
     )
 
 
@@ -704,10 +707,9 @@ def stream_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = _start_state(spark, tables_dir)
     final = RS.run_request_stream(
         spark,
-        tables_dir,
+        f"{tables_dir}/api_requests.parquet",
         start,
         scratch_path(spark, "request-stream"),
         scratch_path(spark, "request-stream-ckpt"),
-        file_pattern="api_requests.parquet",
     )
     return final.playlist_songs.select("playlist_id", "track_id", "date_added")
