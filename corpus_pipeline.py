@@ -12,15 +12,25 @@ from cadenza.llm import decontaminate, mixing, simhash, toxicity
 from cadenza.session import configure, scratch_path
 
 
+#: Texts sent to a Python worker at once.  Documents can be long, and this bounds a worker's memory.
+BATCH_ROWS = 2_000
+
+
+def _session(spark: SparkSession) -> SparkSession:
+    configure(spark).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return spark
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a model fitted on the labelled ones finds likelier clean than toxic."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    labels = _session(spark).read.parquet(f"{tables_dir}/labels.parquet")
     model = toxicity.fit(toxicity.labelled_texts(docs, labels))
     return toxicity.with_score(docs, model, score_col="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    _session(spark)
     return simhash.keep_one_per_component(docs)
 
 
@@ -31,6 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A sample in which small sources, languages and topics weigh more than in the corpus."""
+    _session(spark)
     return mixing.sample_mix(docs)
 
 
@@ -44,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents table; intermediate tables go to the shared checkpoint folder."""
-    docs = configure(spark).read.parquet(f"{tables_dir}/documents.parquet")
+    docs = _session(spark).read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
         path = scratch_path(spark, f"corpus-{name}")
         stage(spark, docs, tables_dir).write.parquet(path)
