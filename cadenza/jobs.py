@@ -17,6 +17,7 @@ from cadenza import schema as S
 from cadenza.catalog import TABLE_NAMES, empty_catalog
 from cadenza.operators import changes as CH
 from cadenza.operators import integrity as I
+from cadenza.operators import normalize as N
 from cadenza.operators import seed as SD
 from cadenza.operators.cleaning import clean_tracks as clean_feed
 from cadenza.operators.cleaning import quarantine_feed_rows as quarantine_feed
@@ -24,7 +25,6 @@ from cadenza.operators.keys import apply_defaults as fill_defaults
 from cadenza.operators.keys import assign_ids as number_rows
 from cadenza.operators.keys import derive_duration as duration_seconds
 from cadenza.operators.keys import insert_if_absent as insert_absent
-from cadenza.operators.normalize import song_winners
 from cadenza.plans import analytics as A
 from cadenza.plans import change_log as CL
 from cadenza.plans import learning as ML
@@ -35,6 +35,7 @@ from cadenza.plans.load import (
     DEFAULT_CLOCK,
     feed_load_errors,
     loaded_catalog,
+    materialize,
     publish_if_valid,
     song_summary,
     user_catalog,
@@ -71,9 +72,11 @@ def clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of track_feed that cleaning drops, with the first rule each breaks."""
+    """Store the lines of track_feed that cleaning drops, with the first rule each breaks, in a table of their own."""
     configure(spark)
-    return quarantine_feed(read_feed(spark, tables_dir))
+    path = scratch_path(spark, "quarantine")
+    quarantine_feed(read_feed(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def check_feed_load_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,49 +85,40 @@ def check_feed_load_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Artists of the catalog loaded from track_feed, numbered in name order."""
-    return _catalog(spark, tables_dir).artists.select("artist_id", "name", "country")
+    """Artists credited on clean lines of track_feed, numbered in name order."""
+    numbered, _ = number_rows(N.artist_names(_clean(spark, tables_dir)), ["name"], "artist_id")
+    return numbered.select("artist_id", "name", F.lit(None).cast("string").alias("country"))
 
 
 def extract_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Albums of the loaded catalog as (title, primary artist name)."""
-    cat = _catalog(spark, tables_dir)
-    artists = cat.artists.select(F.col("artist_id").alias("primary_artist_id"), F.col("name").alias("primary_artist"))
-    return cat.albums.join(artists, "primary_artist_id").select("title", "primary_artist", "release_year")
+    """Albums of clean lines as (title, primary artist name), those of losing listings included."""
+    return N.album_pairs(_clean(spark, tables_dir)).select(
+        "title", "primary_artist", F.lit(None).cast("int").alias("release_year")
+    )
 
 
 def dedupe_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One song per track_id with the line that won it and its song id."""
-    cat = _catalog(spark, tables_dir)
-    winners = song_winners(cat.raw_tracks).select(
-        "track_id",
-        "source_row",
-        F.col("album_name").alias("album_title"),
-        "primary_artist",
-    )
-    return cat.songs.join(winners, "track_id").select(
+    """One song per track_id with the clean line that won it and its song id."""
+    numbered, _ = number_rows(N.song_winners(_clean(spark, tables_dir)), ["track_id"], "song_id")
+    return duration_seconds(numbered).select(
         "song_id",
         "track_id",
         "source_row",
-        "title",
-        "album_title",
+        F.col("track_name").alias("title"),
+        F.col("album_name").alias("album_title"),
         "primary_artist",
         "popularity",
         "duration_ms",
         "duration_seconds",
         "energy",
-        "genre",
+        F.col("track_genre").alias("genre"),
     )
 
 
 def link_song_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credits of the loaded catalog as (track_id, artist name, billing_order)."""
-    cat = _catalog(spark, tables_dir)
-    return (
-        cat.song_artists.join(cat.songs.select("song_id", "track_id"), "song_id")
-        .join(cat.artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
-        .select("track_id", "artist", "billing_order")
-    )
+    """Credits of every song over all its clean lines as (track_id, artist name, billing_order)."""
+    clean = _clean(spark, tables_dir)
+    return N.credit_positions(clean).join(N.song_winners(clean).select("track_id"), "track_id", "left_semi")
 
 
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,11 +303,11 @@ def validate_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Memberships left after deleting every user whose id is divisible by 10, with cascades."""
+    """Delete every user whose id is divisible by 10, with cascades, store the reduced tables, and return the memberships."""
     configure(spark)
     cat = user_catalog(spark, tables_dir)
     doomed = cat.app_users.where(F.col("user_id") % 10 == 0).select("user_id")
-    after = I.cascade_delete_users(cat, doomed)
+    after = materialize(I.cascade_delete_users(cat, doomed), ["app_users", "playlists", "playlist_songs"])
     return after.playlist_songs.select("playlist_id", "track_id", "date_added")
 
 
@@ -648,7 +642,7 @@ def orphan_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def albums_without_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Albums created only by losing listings."""
-    return A.albums_without_songs(_catalog(spark, tables_dir))
+    return N.albums_without_songs(_clean(spark, tables_dir))
 
 
 def artist_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

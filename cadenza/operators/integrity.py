@@ -156,7 +156,7 @@ def check_references(tables: dict[str, DataFrame]) -> DataFrame:
     for child, column, parent, parent_column in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
-        parents = tables[parent].select(F.col(parent_column).alias(column)).distinct()
+        parents = tables[parent].select(F.col(parent_column).alias(column))
         parts.append(
             tables[child]
             .join(parents, column, "left_anti")
@@ -235,10 +235,10 @@ def restrict_delete(cat: Catalog, artist_ids: DataFrame, album_ids: DataFrame) -
     a_ids = artist_ids.select("artist_id").distinct()
     referenced_artists = cat.albums.select(F.col("primary_artist_id").alias("artist_id")).unionByName(
         cat.song_artists.select("artist_id")
-    )
+    ).distinct()  # combined before the shuffle, so an artist with very many credits is one row of the join
     blocked_artists = a_ids.join(referenced_artists, "artist_id", "left_semi")
     b_ids = album_ids.select("album_id").distinct()
-    blocked_albums = b_ids.join(cat.songs.select("album_id"), "album_id", "left_semi")
+    blocked_albums = b_ids.join(cat.songs.select("album_id").distinct(), "album_id", "left_semi")
     deleted_artists = a_ids.join(blocked_artists, "artist_id", "left_anti")
     deleted_albums = b_ids.join(blocked_albums, "album_id", "left_anti")
     out = cat.replace(

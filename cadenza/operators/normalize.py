@@ -81,6 +81,12 @@ def song_winners(raw: DataFrame) -> DataFrame:
     return first_per_key(candidates, ["track_id"], ["source_row"])
 
 
+def albums_without_songs(raw: DataFrame) -> DataFrame:
+    """Albums that only losing listings created: (title, primary_artist) of no winning line."""
+    held = song_winners(raw).select(F.col("album_name").alias("title"), "primary_artist")
+    return album_pairs(raw).join(held, ["title", "primary_artist"], "left_anti")
+
+
 _SONG_FEATURES = [
     "popularity",
     "duration_ms",

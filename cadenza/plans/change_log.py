@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza import schema as S
-from cadenza.operators.changes import ChangeResult, UserState, apply_requests, initial_state
+from cadenza.operators.changes import ChangeResult, UserState, apply_requests
 
 _PROGRESS = "_progress"
 OUTCOME_SCHEMA = (
@@ -219,7 +219,3 @@ def tables_equal(a: DataFrame, b: DataFrame) -> bool:
     """True when both frames hold the same multiset of rows."""
     cols = a.columns
     return a.exceptAll(b.select(*cols)).isEmpty() and b.select(*cols).exceptAll(a).isEmpty()
-
-
-def start_state(spark: SparkSession, app_users, playlists, playlist_songs, songs) -> UserState:
-    return initial_state(spark, app_users, playlists, playlist_songs, songs)

@@ -37,9 +37,14 @@ def album_titles(cat: Catalog, alias: str = "album_name") -> DataFrame:
     return cat.albums.select("album_id", F.col("title").alias(alias))
 
 
-def catalog_memberships(cat: Catalog) -> DataFrame:
-    """Memberships whose track is a song of the catalog, with the song id."""
-    return cat.playlist_songs.join(cat.songs.select("track_id", "song_id"), "track_id")
+def catalog_memberships(cat: Catalog, playlists: DataFrame | None = None, song_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Memberships whose track is a song of the catalog, with the song id and ``song_columns``.
+
+    With ``playlists`` (one row per ``playlist_id``) only theirs, picked before any song is
+    joined and with the other columns of ``playlists``.
+    """
+    members = cat.playlist_songs if playlists is None else cat.playlist_songs.join(playlists, "playlist_id")
+    return members.join(cat.songs.select("track_id", "song_id", *song_columns), "track_id")
 
 
 def browse_catalog(cat: Catalog, limit: int = 25) -> DataFrame:
@@ -112,9 +117,9 @@ def album_tracks(cat: Catalog, title: str) -> DataFrame:
     )
 
 
-def song_counts(cat: Catalog) -> DataFrame:
-    """(playlist_id, song_count) over memberships whose track is a song; aggregated before any join."""
-    return catalog_memberships(cat).groupBy("playlist_id").agg(F.count(F.lit(1)).alias("song_count"))
+def song_counts(cat: Catalog, playlists: DataFrame | None = None) -> DataFrame:
+    """(playlist_id, song_count) over memberships, of ``playlists`` if given, whose track is a song."""
+    return catalog_memberships(cat, playlists).groupBy("playlist_id").agg(F.count(F.lit(1)).alias("song_count"))
 
 
 def playlist_summary(cat: Catalog) -> DataFrame:
@@ -140,11 +145,9 @@ def playlist_contents(cat: Catalog, name: str) -> DataFrame:
     playlists = cat.playlists.where(F.col("name") == F.lit(name)).join(owners, "user_id").select(
         "playlist_id", F.col("name").alias("playlist_name"), "owner"
     )
-    members = catalog_memberships(cat).join(playlists, "playlist_id")
-    songs = cat.songs.join(members.select("song_id").distinct(), "song_id", "left_semi")
+    members = catalog_memberships(cat, playlists, ("title", "genre", "popularity"))
     return (
-        members.join(credit_strings(cat, songs), "song_id")
-        .join(songs.select("song_id", "title", "genre", "popularity"), "song_id")
+        members.join(credit_strings(cat, members), "song_id")
         .select(
             "playlist_name",
             "owner",
@@ -253,7 +256,7 @@ def user_playlists(cat: Catalog, user_ids: DataFrame) -> DataFrame:
     ids = user_ids.select("user_id").distinct()
     mine = cat.playlists.join(ids, "user_id")
     return (
-        mine.join(song_counts(cat), "playlist_id", "left")
+        mine.join(song_counts(cat, mine.select("playlist_id")), "playlist_id", "left")
         .select(
             "playlist_id",
             "name",
@@ -268,11 +271,10 @@ def user_playlists(cat: Catalog, user_ids: DataFrame) -> DataFrame:
 def playlist_tracks(cat: Catalog, playlist_ids: DataFrame) -> DataFrame:
     """Songs of the playlists in ``playlist_ids`` with album, credits (null when none) and date added."""
     ids = playlist_ids.select("playlist_id").distinct()
-    members = catalog_memberships(cat).join(ids, "playlist_id")
-    songs = cat.songs.join(members.select("song_id").distinct(), "song_id", "left_semi")
+    shown = ("album_id", "title", "genre", "popularity", "duration_ms", "explicit", "energy", "danceability")
+    members = catalog_memberships(cat, ids, shown)
     return (
-        members.join(songs.drop("track_id"), "song_id")
-        .join(credit_strings(cat, songs), "song_id", "left")
+        members.join(credit_strings(cat, members), "song_id", "left")
         .join(album_titles(cat, "album"), "album_id")
         .select(
             "track_id",

@@ -6,7 +6,6 @@ by position to the 21 declared feed columns; the header's names are ignored.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,9 +100,4 @@ def read_feed(spark: SparkSession, tables_dir: str, name: str = "track_feed") ->
     return read_table(spark, tables_dir, name)
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Union DataFrames by column name."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-__all__ = ["FEED_SCHEMA", "FeedReadError", "read_feed", "read_table", "read_track_feed", "union_all"]
+__all__ = ["FEED_SCHEMA", "FeedReadError", "read_feed", "read_table", "read_track_feed"]

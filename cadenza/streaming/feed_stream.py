@@ -143,18 +143,6 @@ def streamed_songs(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
-def streamed_credits(spark: SparkSession, out_root: str) -> DataFrame:
-    """(track_id, artist, billing_order) of tracks that have a song."""
-    winners = _read_epochs(spark, f"{out_root}/winners", "track_id string").select("track_id").distinct()
-    return (
-        spark.read.parquet(f"{out_root}/credits")
-        .groupBy("track_id", "artist")
-        .agg(F.min("c").alias("c"))
-        .join(winners, "track_id", "left_semi")
-        .select("track_id", "artist", F.col("c.position").cast("smallint").alias("billing_order"))
-    )
-
-
 def run_feed_load(
     spark: SparkSession,
     source_dir: str,
