@@ -33,11 +33,13 @@ from cadenza.plans import reports as R
 from cadenza.plans import seeding as SG
 from cadenza.plans.load import (
     DEFAULT_CLOCK,
+    USER_TABLES,
     feed_load_errors,
     loaded_catalog,
     materialize,
     publish_if_valid,
     song_summary,
+    table_versions,
     user_catalog,
 )
 from cadenza.session import configure, scratch_path
@@ -383,7 +385,7 @@ def empty_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- changes
 
-_CHANGE_RUNS: dict[tuple[str, str], tuple[str, object]] = {}
+_CHANGE_RUNS: dict[tuple, tuple[str, object]] = {}
 
 
 # Requests whose outcome depends on which songs the catalog holds; the others never load the feed.
@@ -475,7 +477,8 @@ def resolve_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_log_run(spark: SparkSession, tables_dir: str):
     """Apply the whole request log once per session; (root of the commits, final state)."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    versions = table_versions(spark, tables_dir, ("track_feed", *USER_TABLES, "api_requests"))
+    key = (spark.sparkContext.applicationId, tables_dir, versions)
     if key not in _CHANGE_RUNS:
         root = scratch_path(spark, "change-log")
         final = CL.apply_change_log(spark, _start_state(spark, tables_dir), _requests(spark, tables_dir), root)

@@ -205,7 +205,16 @@ def user_catalog(spark: SparkSession, tables_dir: str) -> Catalog:
     )
 
 
-_LOADED: dict[tuple[str, str, tuple[str, ...], str], Catalog] = {}
+def table_versions(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> tuple:
+    """Rows and newest file time of each table, which change when a table is written anew."""
+    newest = F.max("_metadata.file_modification_time").cast("string")
+    return tuple(
+        tuple(spark.read.parquet(f"{tables_dir}/{name}.parquet").agg(F.count(F.lit(1)), newest).first()) for name in names
+    )
+
+
+USER_TABLES = ("app_users", "playlists", "playlist_songs")
+_LOADED: dict[tuple, Catalog] = {}
 
 
 def loaded_catalog(
@@ -218,9 +227,11 @@ def loaded_catalog(
 
     Reports share one load per session: the first call loads and publishes
     the catalog in the session's checkpoint folder, later calls reuse the
-    published tables, as queries over a stored catalog would.
+    published tables, as queries over a stored catalog would.  A table that
+    was written anew since then is loaded again.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), feeds, as_of.isoformat())
+    versions = table_versions(spark, tables_dir, feeds + USER_TABLES)
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), feeds, as_of.isoformat(), versions)
     cat = _LOADED.get(key)
     if cat is None:
         configure(spark)

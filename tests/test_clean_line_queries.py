@@ -66,3 +66,12 @@ def test_deleting_songs_takes_credits_and_memberships(spark):
     assert [r["song_id"] for r in after.songs.collect()] == [1]
     assert [tuple(r) for r in after.song_artists.collect()] == [(1, 7)]
     assert {(r["playlist_id"], r["track_id"]) for r in after.playlist_songs.collect()} == {(5, "t1"), (6, "gone")}
+
+
+def test_a_feed_written_anew_is_loaded_again(spark, small_dir, tmp_path):
+    for name in ("app_users", "playlists", "playlist_songs"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    feed = spark.read.parquet(f"{small_dir}/track_feed.parquet")
+    for genre in ("pop", "rock"):
+        feed.where(F.col("track_genre") == genre).write.mode("overwrite").parquet(f"{tmp_path}/track_feed.parquet")
+        assert [r["genre"] for r in jobs.list_genres(spark, str(tmp_path)).collect()] == [genre]
