@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -137,18 +138,43 @@ def test_template_filters_lose_no_block():
     assert expected and set(index.matches(words)) == expected
 
 
-def test_language_model_scores_equal_the_loss_of_each_character(docs, no_docs):
-    texts = [b"abc", b"", b"Zz 9", "é!".encode()]
-    codes, ends = lm_score.grams(texts)
-    expected = []
-    for text in texts:
-        classes = lm_score.CLASS_OF[[*b"\n\n\n", *text]]
-        expected += [int(np.polyval(classes[i : i + 4], lm_score.CLASSES)) for i in range(len(text))]
-    assert codes.tolist() == expected and ends.tolist() == np.cumsum([len(t) for t in texts]).tolist()
-    chance = 2.0 ** -lm_score.losses(np.bincount(codes, minlength=lm_score.CLASSES**4)).reshape(-1, lm_score.CLASSES)
-    assert np.allclose(chance.sum(1), 1, atol=1e-4)
-    scores = {r.id: r.score for r in lm_score.score_documents(docs, docs.where("doc_id IN (6, 7)")).collect()}
-    assert scores[0] is None and scores[6] < scores[4]
+def plain_language_model_scores(texts, targets):
+    """Score each text with the counts of all other texts, one word at a time."""
+    streams = [[*w, None] if (w := plain_words(t)) else [] for t in texts]
+    scale = sum(len(s) for s, t in zip(streams, targets) if t) / sum(map(len, streams))
+    found = []
+    for i, own in enumerate(streams):
+        loss = []
+        for factor, others in ((1, [s for j, s in enumerate(streams) if j != i and targets[j]]), (scale, [s for j, s in enumerate(streams) if j != i])):
+            word = Counter(w for s in others for w in s)
+            pair = Counter(p for s in others for p in zip([None, *s], s))
+            single = lambda w: (factor * word[w] + 10 / sum(map(len, streams))) / (factor * word.total() + 10)
+            chance = [(factor * pair[c, w] + 10 * single(w)) / (factor * word[c] + 10) for c, w in zip([None, *own], own)]
+            loss.append(-np.log2(chance).mean() if own else None)
+        found.append(loss[0] - loss[1] if own else None)
+    return found
+
+
+def test_language_model_scores_equal_a_plain_count(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(["a", "B", "cc", "d!", "é"], rng.integers(1, 30))) for _ in range(40)]
+    texts += [None, "", "...", "only", texts[0], texts[0]]
+    targets = [i % 3 == 0 for i in range(len(texts))]
+    monkeypatch.setattr(lm_score, "BLOCK_BYTES", 200)
+    monkeypatch.setattr(lm_score, "SHARD_WORDS", 100)
+    rows = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, target int")
+    scores = {r.id: r.score for r in lm_score.score_documents(rows, rows.where("doc_id % 3 = 0")).collect()}
+    expected = plain_language_model_scores(texts, targets)
+    assert len(scores) == len(texts)
+    for i, score in enumerate(expected):
+        assert scores[i] == (None if score is None else pytest.approx(score, abs=1e-9))
+
+
+def test_language_model_takes_odd_rows(docs, no_docs):
+    found = lm_score.score_documents(docs, docs.where("doc_id IN (6, 8)")).collect()
+    assert len(found) == docs.count()
+    assert {r.id for r in found if r.score is None} == {0, 1, 2, 3}
+    assert lm_score.score_documents(docs, docs.where("false")).where("isnan(score)").isEmpty()
     assert lm_score.score_documents(no_docs, no_docs).isEmpty()
 
 
