@@ -28,9 +28,11 @@ from cadenza.operators.keys import insert_if_absent as insert_absent
 from cadenza.plans import analytics as A
 from cadenza.plans import change_log as CL
 from cadenza.plans import learning as ML
+from cadenza.plans import listening as LI
 from cadenza.plans import similarity as SIM
 from cadenza.plans import reports as R
 from cadenza.plans import seeding as SG
+from cadenza.plans import versions as V
 from cadenza.plans.load import (
     DEFAULT_CLOCK,
     USER_TABLES,
@@ -627,6 +629,34 @@ def playlist_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ML.playlist_recommendations(_catalog(spark, tables_dir))
 
 
+def playlist_recommendations_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of each playlist's latest song among suggestions, and among popular songs, learned without it."""
+    return ML.recommendation_holdout(_catalog(spark, tables_dir))
+
+
+def weekly_song_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 25 songs most added to playlists each week, with last week's rank and weeks on the chart."""
+    return LI.weekly_song_chart(_catalog(spark, tables_dir), 25)
+
+
+def user_year_in_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's year: songs added, playing time, artists, and the top artist and genre."""
+    return LI.user_year_in_review(_catalog(spark, tables_dir))
+
+
+def catalog_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load track_feed and then track_feed_update into an empty store; table row counts of each version."""
+    configure(spark)
+    root = scratch_path(spark, "versions")
+    deliveries = {name: read_feed(spark, tables_dir, name) for name in ("track_feed", "track_feed_update")}
+    return V.version_row_counts(spark, root, V.load_deliveries(spark, deliveries, root, CLOCK))
+
+
+def withdraw_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take Lumen Parade out of the stored catalog with all their songs; the playlists affected."""
+    return V.withdraw_artist(_catalog(spark, tables_dir), "Lumen Parade", scratch_path(spark, "withdrawn"))
+
+
 def user_sign_up_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts per sign-up month and how many own a playlist."""
     configure(spark)

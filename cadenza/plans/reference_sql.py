@@ -342,6 +342,44 @@ STAGED_LINES_SQL = CATALOG_STEPS_SQL + r"""
 SELECT * FROM clean
 """
 
+WEEKLY_CHART_SQL = CATALOG_STEPS_SQL + r"""
+, added AS (
+    SELECT CAST(date_trunc('week', m.date_added) AS DATE) AS week, s.track_id, s.track_name AS title, s.popularity,
+           count(*) AS additions
+    FROM playlist_songs m JOIN song_rows s USING (track_id) WHERE m.date_added IS NOT NULL GROUP BY ALL
+),
+chart AS (
+    SELECT *, row_number() OVER (PARTITION BY week ORDER BY additions DESC, popularity DESC, track_id) AS place
+    FROM added QUALIFY place <= 25
+)
+SELECT c.week, CAST(c.place AS INTEGER) AS rank, c.track_id, c.title, c.additions,
+       (SELECT CAST(max(p.place) AS INTEGER) FROM chart p WHERE p.track_id = c.track_id AND p.week = c.week - 7) AS previous_rank,
+       (SELECT CAST(count(*) AS INTEGER) FROM chart p WHERE p.track_id = c.track_id AND p.week <= c.week) AS weeks_on_chart
+FROM chart c
+"""
+
+USER_YEARS_SQL = CATALOG_STEPS_SQL + r"""
+, added AS (
+    SELECT DISTINCT p.user_id, CAST(year(m.date_added) AS INTEGER) AS year, s.track_id, s.track_genre, s.duration_seconds
+    FROM playlist_songs m JOIN playlists p USING (playlist_id) JOIN song_rows s USING (track_id)
+    WHERE m.date_added IS NOT NULL AND p.user_id IS NOT NULL
+),
+billed AS (SELECT user_id, year, artist, count(*) AS n FROM added JOIN credit_rows USING (track_id) GROUP BY ALL),
+genres AS (SELECT user_id, year, track_genre, count(*) AS n FROM added GROUP BY ALL)
+SELECT user_id, year, count(*) AS songs, CAST(sum(duration_seconds) AS DECIMAL(20, 3)) AS duration_seconds,
+       (SELECT count(*) FROM billed b WHERE b.user_id = a.user_id AND b.year = a.year) AS artists,
+       (SELECT first(artist ORDER BY n DESC, artist) FROM billed b WHERE b.user_id = a.user_id AND b.year = a.year) AS top_artist,
+       (SELECT first(track_genre ORDER BY n DESC, track_genre) FROM genres g WHERE g.user_id = a.user_id AND g.year = a.year) AS top_genre
+FROM added a GROUP BY user_id, year
+"""
+
+ARTIST_WITHDRAWAL_SQL = CATALOG_STEPS_SQL + r"""
+SELECT p.playlist_id, p.user_id, count(g.track_id) AS removed, count(*) - count(g.track_id) AS remaining
+FROM playlists p JOIN playlist_songs m USING (playlist_id)
+LEFT JOIN (SELECT track_id FROM credit_rows WHERE artist = 'Lumen Parade') g ON g.track_id = m.track_id
+GROUP BY 1, 2 HAVING count(g.track_id) > 0
+"""
+
 # Every statement above, by the query it states.
 BY_QUERY = {
     "load_catalog": LOADED_SONGS_SQL,
@@ -378,4 +416,7 @@ BY_QUERY = {
     "repeated_requests": RESENT_BODIES_SQL,
     "check_feed_load_errors": LOAD_BLOCKERS_SQL,
     "clean_tracks": STAGED_LINES_SQL,
+    "weekly_song_chart": WEEKLY_CHART_SQL,
+    "user_year_in_review": USER_YEARS_SQL,
+    "withdraw_artist": ARTIST_WITHDRAWAL_SQL,
 }
