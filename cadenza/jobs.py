@@ -460,6 +460,14 @@ def remove_top_song(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _single_op(spark, tables_dir, "remove_top_song").select("seq", "status")
 
 
+def playlist_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name each playlist has had and when it applied, from the account and playlist requests."""
+    configure(spark)
+    ops = ["create_user", "delete_user", "create_playlist", "rename_playlist", "delete_playlist"]
+    requests = _requests(spark, tables_dir).where(F.col("op").isin(ops))
+    return CL.playlist_name_history(CH.apply_requests(_start_state(spark, tables_dir, "create_user"), requests), requests)
+
+
 def touch_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Playlists named by add-song requests get updated_at = the latest such request's arrival."""
     configure(spark)

@@ -93,6 +93,7 @@ class ChangeResult:
     last_user_id: int
     last_playlist_id: int
     rounds: int
+    playlist_names: DataFrame  # playlist_id, user_id, name and the requests [from_seq, to_seq) it was in force
 
 
 def _blank_text(c: str) -> Column:
@@ -703,7 +704,7 @@ def _result(state: UserState, pre: DataFrame, statuses: DataFrame, context: dict
     pids = births.agg(F.max("playlist_id")).collect()[0][0]
     last_user = max(state.last_user_id, int(ids or 0), _max_created(context["created_users"], "new_user_id"))
     last_playlist = max(state.last_playlist_id, int(pids or 0))
-    return ChangeResult(outcomes, final_users, final_playlists, final_members, last_user, last_playlist, rounds)
+    return ChangeResult(outcomes, final_users, final_playlists, final_members, last_user, last_playlist, rounds, playlists)
 
 
 def _max_created(df: DataFrame, col: str) -> int:

@@ -19,11 +19,11 @@ import datetime as dt
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza import schema as S
-from cadenza.operators.changes import ChangeResult, UserState, apply_requests
+from cadenza.operators.changes import FOREVER, ChangeResult, UserState, apply_requests
 
 _PROGRESS = "_progress"
 OUTCOME_SCHEMA = (
@@ -170,6 +170,31 @@ def outcome_report(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("batch_no", "op", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
+def playlist_name_history(result: ChangeResult, requests: DataFrame) -> DataFrame:
+    """Every name each playlist has had: (playlist_id, version, user_id, name, valid_from, valid_to).
+
+    The times are the arrivals of the requests that gave and ended the name; null for a
+    name from before the log and for one still in force.
+    """
+    in_order = Window.partitionBy("playlist_id").orderBy("from_seq")
+    ends = Window.partitionBy("playlist_id")
+    names = (
+        result.playlist_names.withColumn("end", F.max("to_seq").over(ends))
+        .withColumn("before", F.lag("name").over(in_order))
+        # A rename to the current name starts no period.
+        .where(F.col("before").isNull() | (F.col("before") != F.col("name")))
+        .withColumn("to_seq", F.coalesce(F.lead("from_seq").over(in_order), "end"))
+        .withColumn("version", F.row_number().over(in_order))
+    )
+    for bound, at in (("from_seq", "valid_from"), ("to_seq", "valid_to")):
+        # Most bounds are no request; a key of their own spreads those rows over the join.
+        is_request = (F.col(bound) > 0) & (F.col(bound) < FOREVER)
+        times = requests.select(F.col("seq").alias("_seq"), F.col("received_at").alias(at))
+        key = F.when(is_request, F.col(bound)).otherwise(-1 - F.col("playlist_id"))
+        names = names.withColumn("_key", key).join(times, F.col("_key") == F.col("_seq"), "left").drop("_key", "_seq")
+    return names.select("playlist_id", "version", "user_id", "name", "valid_from", "valid_to")
+
+
 def crud_script(state: UserState, clock: dt.datetime) -> list[dict]:
     """The scripted demo change sequence, as a request log.
 
