@@ -16,7 +16,9 @@ so scoring touches few of a text's terms.
 
 from __future__ import annotations
 
+import pickle
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,6 +66,7 @@ class ToxicityModel:
 def fit_rows(
     rows: list[np.ndarray],
     labels: np.ndarray,
+    min_docs: int = 3,
     rank: int = 4,
     rounds: int = 200,
     rate: float = 0.15,
@@ -72,7 +75,8 @@ def fit_rows(
 ) -> ToxicityModel:
     """Fit on the bucket sets of labelled texts by proximal gradient steps with AdaGrad rates.
 
-    ``shrink`` is the penalty that pulls weights, and each bucket's factors as a group, to
+    Every bucket that at least ``min_docs`` texts hold takes part, since a term that tells
+    nothing alone may tell much beside another.  ``shrink`` is the penalty that pulls weights, and each bucket's factors as a group, to
     exactly zero.
     Without labelled rows of both kinds every score is the share of label 1 (0 if none).
     """
@@ -82,24 +86,30 @@ def fit_rows(
     slot, empty = np.zeros(BUCKETS, np.int32), np.zeros((1, rank), np.float32)
     if share in (0.0, 1.0):
         return ToxicityModel(bias, slot, np.zeros(1, np.float32), empty)
-    buckets = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
-    doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    common = np.unique(buckets)
+    buckets = np.concatenate(rows)
+    common = np.flatnonzero(np.bincount(buckets, minlength=BUCKETS) >= min_docs)
     slot[common] = np.arange(1, len(common) + 1)
-    term = slot[buckets] - 1
+    known = slot[buckets] > 0
+    doc = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])[known]
+    term = slot[buckets[known]] - 1
+    order = np.argsort(term, kind="stable")
+    doc, term = doc[order].astype(np.int64), term[order]
+    starts, held = np.flatnonzero(np.diff(term, prepend=-1)), np.empty(len(term))
     n, m = len(rows), len(common)
     rng = np.random.default_rng(seed)
     w, v = np.zeros(m), rng.normal(0, 0.05, (m, rank))
     w_seen, v_seen, b_seen = np.full(m, 1e-8), np.full(m, 1e-8), 1e-8
-    by_doc = lambda x: np.bincount(doc, x, n)
-    by_term = lambda x: np.bincount(term, x, m)
+    by_term = lambda x: np.add.reduceat(np.take(x, doc, out=held, mode="clip"), starts)
     for _ in range(rounds):
-        sums = np.stack([by_doc(v[term, k]) for k in range(rank)], 1)
-        squares = by_doc((v**2).sum(1)[term])
-        margin = np.clip(bias + by_doc(w[term]) + 0.5 * ((sums**2).sum(1) - squares), -30, 30)
+        # Terms at zero add nothing to a text's sums, and most terms soon are.
+        at = np.flatnonzero(((w != 0) | (v != 0).any(1))[term])
+        live, owner = term[at], doc[at]
+        by_doc = lambda x: np.bincount(owner, x[live], n)
+        sums = np.stack([by_doc(v[:, k]) for k in range(rank)], 1)
+        margin = np.clip(bias + by_doc(w - 0.5 * (v**2).sum(1)) + 0.5 * (sums**2).sum(1), -30, 30)
         error = (1 / (1 + np.exp(-margin)) - y) / n
-        error_by_term = by_term(error[doc])
-        slope = np.stack([by_term((error * sums[:, k])[doc]) for k in range(rank)], 1) - v * error_by_term[:, None]
+        error_by_term = by_term(error)
+        slope = np.stack([by_term(error * sums[:, k]) for k in range(rank)], 1) - v * error_by_term[:, None]
         b_seen += error.sum() ** 2
         bias -= rate * error.sum() / np.sqrt(b_seen)
         w_seen += error_by_term**2
@@ -118,25 +128,14 @@ def fit_rows(
     return ToxicityModel(float(bias), slot, weights, np.vstack([empty, v[live]]).astype(np.float32))
 
 
-def telling_terms(rows: DataFrame, min_docs: int = 3, max_terms: int = 1024) -> list[int]:
-    """The buckets whose presence differs most between the labels of ``rows`` (label, buckets), by z-score."""
-    n, toxic = rows.agg(F.count("*"), F.sum("label")).first()
-    if not toxic or toxic == n:
-        return []
-    share = toxic / n
-    seen = rows.select("label", F.explode("buckets").alias("bucket")).groupBy("bucket")
-    seen = seen.agg(F.count("*").alias("docs"), F.sum("label").alias("toxic")).where(F.col("docs") >= min_docs)
-    spread = F.sqrt(F.col("docs") * (1 - F.col("docs") / n) * share * (1 - share))
-    differs = F.abs(F.col("toxic") - F.col("docs") * share) / spread
-    best = seen.where(F.col("docs") < n).orderBy(F.desc(differs), "bucket").limit(max_terms)
-    return [row["bucket"] for row in best.collect()]
-
-
-def fit(labelled: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+def fit(
+    labelled: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text", **options
+) -> ToxicityModel:
     """Fit on a table of texts with 0/1 labels; rows with a null label are ignored.
 
     At most ``TRAIN_ROWS`` rows are used, those with the smallest hash of their id (and
-    rows that repeat the last one's id).  Only their most telling terms reach the driver.
+    rows that repeat the last one's id).  As their number is bounded, one task fits them with
+    all their terms, and only the model reaches the driver.  ``options`` are those of :func:`fit_rows`.
     """
     checkpoint_root(labelled.sparkSession)
 
@@ -149,16 +148,19 @@ def fit(labelled: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", t
     bound = known.select(order.alias("o")).orderBy("o").limit(TRAIN_ROWS).agg(F.max("o")).first()[0]
     chosen = known.where(order <= bound) if bound is not None else known.where("false")
     rows = chosen.select(
-        F.col(label_col).cast("int").alias("label"), buckets(F.col(text_col).cast("binary")).alias("buckets")
-    ).checkpoint()
-    terms = np.array(telling_terms(rows), np.int32)
-
-    @F.pandas_udf("array<int>")
-    def told(found: pd.Series) -> pd.Series:
-        return found.map(lambda b: b[np.isin(b, terms)])
-
-    sample = rows.select("label", told("buckets").alias("buckets")).toPandas()
-    return fit_rows([np.asarray(r, np.int64) for r in sample["buckets"]], sample["label"].to_numpy())
+        order.alias("o"), F.col(label_col).cast("int").alias("label"), buckets(F.col(text_col).cast("binary")).alias("buckets")
+    )
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, labels = [], []
+        for batch in batches:
+            found += [np.array(b, np.int32) for b in batch["buckets"]]
+            labels += batch["label"].tolist()
+        yield pd.DataFrame({"model": [pickle.dumps(fit_rows(found, np.array(labels), **options))]})
+
+    sample = rows.checkpoint().repartition(1).sortWithinPartitions("o", "label")
+    fitted = sample.mapInPandas(learn, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit_rows([], np.zeros(0), **options)
 
 
 def with_score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
