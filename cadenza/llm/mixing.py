@@ -7,8 +7,8 @@ which each of its documents is sampled.
 
 Documents have no topic of their own, so topics are found as clusters of hashed word
 frequencies.  Frequencies are taken relative to the mean of the document's language, else
-clusters would repeat the languages and their targets would conflict.  Means and centres come
-from a bounded sample; every document is assigned.
+clusters would repeat the languages and their targets would conflict.  Means and centres are
+those of all documents, so rare languages have their own too.
 """
 
 from __future__ import annotations
@@ -20,59 +20,64 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.text import word_bytes
+from cadenza.session import checkpoint_root
 
 WORD_BUCKETS = 128
 TOPICS = 8
-#: Documents on which topic centres are placed at most, chosen by a hash of their text.
-SAMPLE_DOCS = 2_000
 #: Cells the fit accepts.  The number of sources, languages and topics doesn't grow with the documents; more is an error.
 MAX_CELLS = 200_000
 DIMENSIONS = ("source", "lang", "topic")
 
 
-def word_frequencies(text: bytes | None) -> np.ndarray:
-    """Square roots of a text's word frequencies over hash buckets; length 1, or 0 for a text without words."""
+def word_frequencies(text: bytes | None) -> tuple[np.ndarray, int]:
+    """Square roots of a text's word frequencies over hash buckets, of length 1 or 0 without words, and its number of words."""
     found = word_bytes(text)
     counts = np.bincount(np.fromiter(map(zlib.crc32, found), np.int64, len(found)) % WORD_BUCKETS, minlength=WORD_BUCKETS)
-    return np.sqrt(counts / max(len(found), 1))
+    return np.sqrt(counts / max(len(found), 1)), len(found)
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Mean word frequencies of each language (None: of all documents), and topic centres around them."""
+    """Mean word frequencies of each language, and topic centres around them."""
 
     means: dict[str | None, np.ndarray]
     centres: np.ndarray
 
     def topics(self, frequencies: np.ndarray, languages: pd.Series) -> np.ndarray:
         """The nearest centre of each row."""
-        points = frequencies - np.array([self.means.get(lang, self.means[None]) for lang in languages])
+        points = frequencies - self.means_of(languages)
         return ((self.centres**2).sum(1) - 2 * points @ self.centres.T).argmin(1)
 
+    def means_of(self, languages: pd.Series) -> np.ndarray:
+        """The mean of each row's language."""
+        return np.array([self.means[lang] for lang in languages]).reshape(len(languages), WORD_BUCKETS)
+
 
 def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = TOPICS) -> TopicModel:
-    """Place topic centres on a sample of ``docs``; an empty table has the single topic 0."""
+    """Take the language means and place the topic centres over all of ``docs``; an empty table has the single topic 0."""
+    checkpoint_root(docs.sparkSession)
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<float>")
     def frequencies(texts: pd.Series) -> pd.Series:
-        return texts.map(word_frequencies)
-
-    order = F.xxhash64(text_col)
-    bound = docs.select(order.alias("o")).orderBy("o").limit(SAMPLE_DOCS).agg(F.max("o")).first()[0]
-    if bound is None:
-        return TopicModel({None: np.zeros(WORD_BUCKETS)}, np.zeros((1, WORD_BUCKETS)))
-    sample = docs.where(order <= bound).select(F.col("lang").cast("string").alias("lang"), text_col).distinct()
-    rows = sample.select("lang", frequencies(F.col(text_col).cast("binary")).alias("f")).orderBy("lang", "f").toPandas()
-    points = np.stack(rows["f"])
-    means = {lang: points[at].mean(0) for lang, at in rows.groupby("lang").indices.items()} | {None: points.mean(0)}
-    centred = points - np.array([means.get(lang, means[None]) for lang in rows["lang"]])
-    table = docs.sparkSession.createDataFrame([(p.tolist(),) for p in centred], "f array<double>")
-    model = KMeans(k=topics, seed=1, maxIter=20).fit(table.select(array_to_vector("f").alias("features")))
-    return TopicModel(means, np.array(model.clusterCenters()))
+        return texts.map(lambda text: word_frequencies(text)[0], na_action=None)
+
+    @F.pandas_udf("array<double>")
+    def centred(rows: pd.Series, languages: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(rows) - model.means_of(languages)))
+
+    lang = F.col("lang").cast("string").alias("lang")
+    rows = docs.select(lang, frequencies(F.col(text_col).cast("binary")).alias("f")).checkpoint()
+    found = rows.groupBy("lang").agg(Summarizer.mean(array_to_vector("f")).alias("mean")).collect()
+    model = TopicModel({row["lang"]: row["mean"].toArray() for row in found}, np.zeros((1, WORD_BUCKETS)))
+    if not found:
+        return model
+    points = rows.select(array_to_vector(centred("f", "lang")).alias("features"))
+    return TopicModel(model.means, np.array(KMeans(k=topics, seed=1, maxIter=20).fit(points).clusterCenters()))
 
 
 def with_topic_and_tokens(docs: DataFrame, model: TopicModel, text_col: str = "text") -> DataFrame:
@@ -80,8 +85,9 @@ def with_topic_and_tokens(docs: DataFrame, model: TopicModel, text_col: str = "t
 
     @F.pandas_udf("topic int, tokens bigint")
     def assign(texts: pd.Series, languages: pd.Series) -> pd.DataFrame:
-        frequencies = np.array([word_frequencies(t) for t in texts]).reshape(len(texts), WORD_BUCKETS)
-        return pd.DataFrame({"topic": model.topics(frequencies, languages), "tokens": [len(word_bytes(t)) for t in texts]})
+        found = [word_frequencies(t) for t in texts]
+        frequencies = np.array([f for f, _ in found]).reshape(len(texts), WORD_BUCKETS)
+        return pd.DataFrame({"topic": model.topics(frequencies, languages), "tokens": [n for _, n in found]})
 
     return docs.withColumn("_mix", assign(F.col(text_col).cast("binary"), F.col("lang").cast("string")))
 

@@ -223,6 +223,17 @@ def test_raking_meets_all_marginals():
     assert (fit.tokens <= tokens).all()
 
 
+def test_topics_know_the_mean_of_a_rare_language(spark):
+    """Made up: three texts in a language that 6,000 others are not in."""
+    rare = ["uno dos tres", "uno dos", "uno cuatro"]
+    rows = [(f"w{i % 50} w{i % 7} n{i}", "en") for i in range(6000)] + [(t, "es") for t in rare]
+    model = mixing.fit_topics(spark.createDataFrame(rows, "text string, lang string"))
+    for lang in ("en", "es"):
+        expected = np.mean([mixing.word_frequencies(t.encode())[0] for t, own in rows if own == lang], axis=0)
+        assert np.allclose(model.means[lang], expected, atol=1e-6)
+    assert len(model.centres) == mixing.TOPICS
+
+
 def test_mixing_keeps_columns_and_takes_odd_rows(docs, no_docs):
     weighted = mixing.sampling_probabilities(docs)
     assert weighted.count() == docs.count()
