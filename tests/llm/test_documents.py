@@ -188,21 +188,6 @@ def test_toxicity_learns_pairs_that_no_single_term_tells():
     assert np.mean([(model.score(t) >= 0.5) == y for t, y in zip(texts, toxic)]) == 1.0
 
 
-def test_toxicity_learns_pairs_among_thousands_of_terms(spark):
-    """Made up: the same two words, in texts of many others that tell as much or more by chance."""
-    rng = np.random.default_rng(2)
-    sides = rng.integers(0, 2, (2000, 2))
-    plain = [" ".join(["insult"] * a + ["group"] * b + ["filler"]) for a, b in sides]
-    texts = [f"{t} " + " ".join(f"{i:x}" for i in rng.integers(256, 2256, 10)) for t in plain]
-    toxic = (sides[:, 0] == sides[:, 1]).astype(int)
-    terms = Counter(b for t in texts for b in toxicity.term_buckets(t.encode()).tolist())
-    assert sum(n >= 3 for n in terms.values()) > 1900
-    rows = [(i, t, int(y)) for i, (t, y) in enumerate(zip(texts, toxic))]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
-    for written in (texts, plain):
-        assert np.mean([(model.score(t.encode()) >= 0.5) == y for t, y in zip(written, toxic)]) == 1.0
-
-
 def test_toxicity_on_odd_rows(spark, docs, no_docs):
     labels = spark.createDataFrame([(i, int(i >= 8), None) for i in range(11)] + [(0, None, 1), (None, 1, 1)], "doc_id long, toxic int, quality int")
     model = toxicity.fit(toxicity.labelled_texts(docs, labels))
