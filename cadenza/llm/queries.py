@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import decontaminate, license_scan, lm_score, mixing, simhash, topk_search, toxicity, warc
+from cadenza.llm import decontaminate, hard_negatives as negatives, license_scan, lm_score, minhash, mixing
+from cadenza.llm import simhash, topk_search, toxicity, warc, whitening
 from cadenza.session import configure, scratch_path
 
 
@@ -112,3 +113,37 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         named(F.concat(phrases["label"], blocks["label"])).alias("labels"),
         F.when(F.size(phrases) > 0, 1.0).otherwise(F.coalesce(F.array_max(blocks["containment"]), F.lit(0.0))).alias("score"),
     )
+
+
+def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest id among texts that share 85% of their three-word shingles; that one is kept."""
+    found = minhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, percent=85)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
+    )
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """For every hundredth vector, its five best positives and the five closest negatives within 80% of each one's score."""
+    labelled = vectors.select(F.struct("vec_id", "label").alias("row"), "embedding")
+    rows = topk_search.integer_weights(labelled, scale=256, id_col="row")
+    return negatives.mine(rows.select(F.col("id.vec_id").alias("id"), "id.label", "weights"), F.col("id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the four strongest principal components, scaled to variance 1."""
+    rows = topk_search.integer_weights(_table(spark, tables_dir, "embeddings"), scale=256)
+    model = whitening.fit(rows, 4)
+    parts = whitening.with_whitened(rows, model).select(
+        "id", whitening.squared_deviation(F.col("weights"), model).alias("deviation"), F.posexplode("whitened").alias("at", "whitened")
+    )
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]) if len(model.explained) else F.array().cast("array<double>")
+    return parts.select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -33,3 +33,12 @@ def word_bytes(text: bytes | None) -> list[bytes]:
     character is 0x80 or above, so bytes can be matched without decoding.
     """
     return _WORD_BYTES.findall(text.lower()) if text else []
+
+
+#: Rows sent to a Python worker at once.  Texts can be long, and this bounds a worker's memory.
+BATCH_ROWS = 1_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the Python tasks that follow get their rows in small batches, whatever the session was set to."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
