@@ -7,7 +7,9 @@ a table, so ``BANDS`` squared tables cost only twice ``BANDS`` bands of hashes.
 1. Texts with equal shingle sets become one node, so exact copies cost one row.
 2. Nodes that share a table key are candidates.  Each bucket compares its nodes with its first
    one.  Links found that way join large groups of near-copies without listing their pairs.
-3. What a bucket still holds of other groups is then compared across groups.
+3. Buckets that still hold several groups look at the shingles that no other open node has.  They
+   limit how alike a node can be to any other, which settles most nodes without a comparison.
+   The rest is compared with the bucket's most shared node, and then across groups.
 4. All candidates first compare short sketches, and then the full shingle sets of both texts.
 """
 
@@ -116,6 +118,54 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, p
     return pairs.where(linked("a_text", "a_digest", "b_text", "b_digest")).select("a", "b").distinct()
 
 
+def _with_group(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with the group that ``links`` put each node in; a node without links is a group of its own."""
+    groups = component_labels(links).withColumnRenamed("label", "group")
+    return rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
+def _shingle_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) of the wanted nodes."""
+
+    @F.pandas_udf("digest binary, shingles array<long>")
+    def shingled(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_set(text, size) for text in texts]
+        return pd.DataFrame({"digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
+
+    of_node = wanted.join(nodes, "node").select("node", "digest", F.col("first_id").alias("own_id"))
+    texts = of_node.join(docs, F.col("own_id").eqNullSafe(F.col("id"))).select("node", "digest", F.col("text").cast("binary").alias("text"))
+    found = texts.select("node", "digest", shingled("text").alias("s")).where("digest = s.digest")
+    return found.select("node", "s.shingles").dropDuplicates(["node"])
+
+
+def _shared_counts(sets: DataFrame) -> DataFrame:
+    """(node, n, shared): shingles of each node, and how many of them another node has too."""
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("nodes")).where("nodes = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    n = F.size("shingles").cast("long")
+    return sets.select("node", n.alias("n")).join(alone, "node", "left").select("node", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
+def _side(pairs: DataFrame, facts: DataFrame, node: str, name: str) -> DataFrame:
+    """``pairs`` with the node column renamed to ``name`` and its facts beside it."""
+    of_side = facts.select(F.col("node").alias("_node"), *[F.col(c).alias(f"{name}_{c}") for c in ("n", "shared", "bits")])
+    return pairs.join(of_side, F.col(node) == F.col("_node")).drop("_node").withColumnRenamed(node, name)
+
+
+def _can_link(percent: int) -> Column:
+    """Whether a and b could be linked if all shingles that both share with any node were the same ones."""
+    most = F.least("a_shared", "b_shared")
+    return 100 * most >= percent * (F.col("a_n") + F.col("b_n") - most)
+
+
+def _linked_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose stored shingle sets have at least ``percent`` of their union in common."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
+    both = F.size(F.array_intersect("a_set", "b_set"))
+    return pairs.where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b")
+
+
 def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that join every linked pair of nodes found in the tables."""
     shared = _stored(_shared_bands(nodes, "first").join(_shared_bands(nodes, "second"), "node"), "minhash-bands")
@@ -132,21 +182,30 @@ def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     links = _stored(_confirmed(with_head, nodes, docs, size, percent), "minhash-links")
 
     # Buckets whose other nodes are not all in one group by now.
-    groups = component_labels(links).withColumnRenamed("label", "group")
-    grouped = members.select("key", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    mixed = grouped.groupBy("key").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.struct("node", "group"))["group"].alias("main")
-    )
-    rows = _stored(
-        grouped.join(mixed.where("low < high").select("key", "main"), "key").join(nodes.select("node", "bits"), "node"),
-        "minhash-mixed",
-    )
+    grouped = _with_group(members.select("key", "node"), links)
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    open_rows = _stored(grouped.join(mixed.select("key"), "key").select("key", "node"), "minhash-open")
+    sets = _stored(_shingle_sets(open_rows.select("node").distinct(), nodes, docs, size), "minhash-sets")
+    facts = _stored(_shared_counts(sets).join(nodes.select("node", "bits"), "node"), "minhash-facts")
+    rows = open_rows.join(facts, "node")
+
+    most_shared = rows.groupBy("key").agg(F.max(F.struct((F.col("shared") / F.col("n")).alias("share"), "node")).alias("best"))
+    central = _side(open_rows.join(most_shared, "key").select("node", F.col("best.node").alias("b")).distinct(), facts, "node", "a")
+    central = _side(central, facts, "b", "b").where("a != b").where(_can_link(percent) & alike).select("a", "b")
+    links = _stored(links.union(_linked_sets(central, sets, percent)), "minhash-links")
+
     # The main group of a bucket is compared with the others but never within itself.
-    few = rows.where("group != main").select("key", F.col("node").alias("a"), F.col("group").alias("a_group"), F.col("bits").alias("a_bits"))
-    every = rows.select("key", F.col("node").alias("b"), F.col("group").alias("b_group"), "main", F.col("bits").alias("b_bits"))
-    across = few.join(every, "key").where("a_group != b_group AND (b_group = main OR a < b)").where(alike)
+    rows = _with_group(rows, links)
+    main = rows.groupBy("key").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.min("n").alias("least_n"), F.min(F.struct("node", "group"))["group"].alias("main")
+    )
+    hopeful = 100 * F.col("shared") >= percent * (F.col("n") + F.col("least_n") - F.col("shared"))
+    rows = _stored(rows.join(main.where("low < high").drop("low", "high"), "key").where(hopeful), "minhash-mixed")
+    side = lambda table, name: table.select("key", "main", *[F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in ("node", "group", "n", "shared", "bits")])
+    across = side(rows.where("group != main"), "a").drop("main").join(side(rows, "b"), "key")
+    across = across.where("a_group != b_group AND (b_group = main OR a < b)").where(_can_link(percent) & alike)
     across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return links.union(_confirmed(across, nodes, docs, size, percent))
+    return links.union(_linked_sets(across, sets, percent))
 
 
 def near_duplicates(
