@@ -200,10 +200,13 @@ def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
         F.min("group").alias("low"), F.max("group").alias("high"), F.min("n").alias("least_n"), F.min(F.struct("node", "group"))["group"].alias("main")
     )
     hopeful = 100 * F.col("shared") >= percent * (F.col("n") + F.col("least_n") - F.col("shared"))
-    rows = _stored(rows.join(main.where("low < high").drop("low", "high"), "key").where(hopeful), "minhash-mixed")
-    side = lambda table, name: table.select("key", "main", *[F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in ("node", "group", "n", "shared", "bits")])
+    rows = rows.join(main.where("low < high").drop("low", "high"), "key").where(hopeful)
+    rows = _stored(rows.join(shared.withColumnsRenamed({"first": "one", "second": "two"}), "node"), "minhash-mixed")
+    side = lambda table, name: table.select("key", "main", *[F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in ("node", "group", "n", "shared", "bits", "one", "two")])
     across = side(rows.where("group != main"), "a").drop("main").join(side(rows, "b"), "key")
-    across = across.where("a_group != b_group AND (b_group = main OR a < b)").where(_can_link(percent) & alike)
+    # A pair shares many tables; only the one of its lowest common bands reports it.
+    lowest = [F.array_min(F.array_intersect(f"a_{bands}", f"b_{bands}")) for bands in ("one", "two")]
+    across = across.where("a_group != b_group AND (b_group = main OR a < b)").where(_can_link(percent) & alike & (F.col("key") == F.xxhash64(*lowest)))
     across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return links.union(_linked_sets(across, sets, percent))
 
