@@ -127,15 +127,16 @@ def _with_group(rows: DataFrame, links: DataFrame) -> DataFrame:
 def _shingle_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """(node, shingles) of the wanted nodes."""
 
-    @F.pandas_udf("digest binary, shingles array<long>")
-    def shingled(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<long>")
+    def shingled(texts: pd.Series, digests: pd.Series) -> pd.Series:
+        # Where ids repeat, only the text that the node stands for counts.
         sets = [shingle_set(text, size) for text in texts]
-        return pd.DataFrame({"digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
+        return pd.Series([s.view(np.int64) if xxhash.xxh3_128_digest(s.tobytes()) == d else None for s, d in zip(sets, digests)])
 
     of_node = wanted.join(nodes, "node").select("node", "digest", F.col("first_id").alias("own_id"))
     texts = of_node.join(docs, F.col("own_id").eqNullSafe(F.col("id"))).select("node", "digest", F.col("text").cast("binary").alias("text"))
-    found = texts.select("node", "digest", shingled("text").alias("s")).where("digest = s.digest")
-    return found.select("node", "s.shingles").dropDuplicates(["node"])
+    found = texts.select("node", shingled("text", "digest").alias("shingles"))
+    return found.where("shingles IS NOT NULL").dropDuplicates(["node"])
 
 
 def _shared_counts(sets: DataFrame) -> DataFrame:
