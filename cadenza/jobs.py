@@ -26,6 +26,7 @@ from cadenza.operators.keys import assign_ids as number_rows
 from cadenza.operators.keys import derive_duration as duration_seconds
 from cadenza.operators.keys import insert_if_absent as insert_absent
 from cadenza.plans import analytics as A
+from cadenza.plans import batches as B
 from cadenza.plans import change_log as CL
 from cadenza.plans import learning as ML
 from cadenza.plans import listening as LI
@@ -491,7 +492,7 @@ def change_log_run(spark: SparkSession, tables_dir: str):
     key = (spark.sparkContext.applicationId, tables_dir, versions)
     if key not in _CHANGE_RUNS:
         root = scratch_path(spark, "change-log")
-        final = CL.apply_change_log(spark, _start_state(spark, tables_dir), _requests(spark, tables_dir), root)
+        final = B.apply_change_log(spark, _start_state(spark, tables_dir), _requests(spark, tables_dir), root)
         _CHANGE_RUNS[key] = (root, final)
     return _CHANGE_RUNS[key]
 
@@ -499,13 +500,38 @@ def change_log_run(spark: SparkSession, tables_dir: str):
 def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole request log applied batch by batch: op and status of every request."""
     root, _ = change_log_run(spark, tables_dir)
-    return CL.all_outcomes(spark, root).select("seq", "op", "status")
+    return B.outcomes(spark, root).select("seq", "op", "status")
 
 
 def change_outcome_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per (batch, op, status) after applying the whole log."""
     root, _ = change_log_run(spark, tables_dir)
-    return CL.outcome_report(CL.all_outcomes(spark, root))
+    return CL.outcome_report(B.outcomes(spark, root))
+
+
+def change_log_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop the change job halfway through the batches, resume it, and report what each batch left stored."""
+    configure(spark)
+    root, requests = scratch_path(spark, "resumed-log"), _requests(spark, tables_dir)
+    start = _start_state(spark, tables_dir)
+    # One row per batch.
+    batches = sorted(r[0] for r in requests.select("batch_no").distinct().collect())
+
+    def stop_halfway(batch_no: int) -> None:
+        if batch_no > batches[(len(batches) + 1) // 2 - 1]:
+            raise B.Interrupted(f"stopped at batch {batch_no}")
+
+    try:
+        B.apply_change_log(spark, start, requests, root, stop_halfway)
+    except B.Interrupted:
+        B.apply_change_log(spark, start, requests, root)
+    return B.resume_report(spark, root, requests)
+
+
+def export_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of the user tables that each batch of the request log added, changed or removed."""
+    root, _ = change_log_run(spark, tables_dir)
+    return B.exported_changes(spark, root)
 
 
 def crud_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,6 +82,9 @@ class UserState:
     songs: DataFrame  # track_id, genre, popularity
     last_user_id: int
     last_playlist_id: int
+    # The largest playlist id a request can name.  Playlists created by the log get
+    # larger ids, which their clients do not know yet, so only their names reach them.
+    known_playlist_id: int = FOREVER
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,10 @@ class ChangeResult:
     last_playlist_id: int
     rounds: int
     playlist_names: DataFrame  # playlist_id, user_id, name and the requests [from_seq, to_seq) it was in force
+    user_versions: DataFrame  # every user row with its [from_seq, to_seq)
+    playlist_lives: DataFrame  # every playlist with created_date, its first updated_at, from_seq and death_seq
+    memberships: DataFrame  # every membership row with its [from_seq, to_seq)
+    touches: DataFrame  # playlist_id, seq, received_at of every request that set updated_at
 
 
 def _blank_text(c: str) -> Column:
@@ -111,7 +118,7 @@ def best_songs(songs: DataFrame) -> DataFrame:
     ).select("genre", F.col("_b.t").alias("best_track"))
 
 
-def static_status(req: DataFrame, songs: DataFrame) -> DataFrame:
+def static_status(req: DataFrame, songs: DataFrame, known_playlist_id: int = FOREVER) -> DataFrame:
     """Statuses that do not depend on the state: field checks, lengths, unknown songs and genres.
 
     Returns the requests with ``pre`` (a final status, or null when the state
@@ -122,6 +129,7 @@ def static_status(req: DataFrame, songs: DataFrame) -> DataFrame:
     r = req.join(best, "genre", "left").join(song_ids, F.col("track_id") == F.col("_song"), "left")
     op = F.col("op")
     name_len = F.char_length("playlist_name")
+    unknown = F.col("playlist_id") > F.lit(known_playlist_id)
     pre = (
         F.when(~op.isin(*OPS) | op.isNull(), F.lit("invalid"))
         .when(
@@ -139,7 +147,8 @@ def static_status(req: DataFrame, songs: DataFrame) -> DataFrame:
         .when(op.isin("create_playlist", "rename_playlist") & (name_len > 120), F.lit("too_long"))
         .when((op == "delete_playlist") & _zero_id("playlist_id"), F.lit("invalid"))
         .when(op.isin("add_song", "remove_song") & (_zero_id("playlist_id") | _blank_text("track_id")), F.lit("invalid"))
-        .when((op == "add_song") & F.col("_song").isNull(), F.lit("fk_violation"))
+        .when((op == "add_song") & (F.col("_song").isNull() | unknown), F.lit("fk_violation"))
+        .when(op.isin("rename_playlist", "delete_playlist", "remove_song") & unknown, F.lit("not_found"))
         .when(
             op.isin("add_top_song", "remove_top_song")
             & (F.col("playlist_name").isNull() | F.col("genre").isNull() | F.col("best_track").isNull()),
@@ -422,26 +431,32 @@ def decide_statuses(
     need = pre.where(F.col("pre").isNull())
     ops = F.col("op")
     base = need
+
+    def only(*names: str) -> DataFrame:
+        """The open requests of the named ops, so that a lookup carries no others."""
+        return need.where(ops.isin(*names))
+
     # User alive by id (delete_user, create_playlist).
     if present & {"delete_user", "create_playlist"}:
-        r = _alive_at(users, need.select("seq", "user_id"), [("user_id", "user_id")], [], "u_")
+        r = _alive_at(users, only("delete_user", "create_playlist").select("seq", "user_id"), [("user_id", "user_id")], [], "u_")
         base = base.join(r.groupBy("seq").agg(F.max(F.col("u_user_id").isNotNull()).alias("user_alive")), "seq", "left")
     else:
         base = base.withColumn("user_alive", F.lit(None).cast("boolean"))
     # Username or email taken (create_user); user by username (remove_top_song).
     if present & {"create_user", "remove_top_song"}:
-        by_name = _alive_at(users, need.select("seq", "username"), [("username", "username")], ["user_id"], "n_")
+        by_name = _alive_at(users, only("create_user", "remove_top_song").select("seq", "username"), [("username", "username")], ["user_id"], "n_")
         base = base.join(by_name.groupBy("seq").agg(F.min("n_user_id").alias("named_user")), "seq", "left")
     else:
         base = base.withColumn("named_user", F.lit(None).cast("long"))
     if "create_user" in present:
-        by_mail = _alive_at(users, need.select("seq", "email"), [("email", "email")], ["user_id"], "e_")
+        by_mail = _alive_at(users, only("create_user").select("seq", "email"), [("email", "email")], ["user_id"], "e_")
         base = base.join(by_mail.groupBy("seq").agg(F.max(F.col("e_user_id").isNotNull()).alias("email_taken")), "seq", "left")
     else:
         base = base.withColumn("email_taken", F.lit(None).cast("boolean"))
     # Playlist alive by id, with owner (rename, delete_playlist, add_song).
     if present & {"rename_playlist", "delete_playlist", "add_song"}:
-        pl = _alive_at(playlists, need.select("seq", "playlist_id"), [("playlist_id", "playlist_id")], ["user_id"], "p_")
+        by_id = only("rename_playlist", "delete_playlist", "add_song").select("seq", "playlist_id")
+        pl = _alive_at(playlists, by_id, [("playlist_id", "playlist_id")], ["user_id"], "p_")
         pl = pl.groupBy("seq").agg(F.min("p_user_id").alias("owner"), F.max(F.col("p_playlist_id").isNotNull()).alias("pl_alive"))
         base = base.join(pl, "seq", "left")
     else:
@@ -458,7 +473,7 @@ def decide_statuses(
     if present & {"create_playlist", "rename_playlist", "remove_top_song"}:
         same = _alive_at(
             playlists,
-            base.select("seq", "name_owner", "playlist_name", F.col("playlist_id").alias("self_id")),
+            base.where("name_owner IS NOT NULL").select("seq", "name_owner", "playlist_name", F.col("playlist_id").alias("self_id")),
             [("name_owner", "user_id"), ("playlist_name", "name")],
             ["playlist_id"],
             "s_",
@@ -491,7 +506,7 @@ def decide_statuses(
     if members is not None:
         mem = _alive_at(
             members,
-            base.select("seq", "target_playlist", "target_track"),
+            base.where("target_playlist IS NOT NULL").select("seq", "target_playlist", "target_track"),
             [("target_playlist", "playlist_id"), ("target_track", "track_id")],
             ["date_added"],
             "m_",
@@ -538,24 +553,40 @@ def decide_statuses(
     return decided.unionByName(fixed), context
 
 
+def _blocks(first: str, end: str, levels: int) -> Column:
+    """The aligned blocks (level, number) that [first, end) consists of, at most two per level of 2**level numbers."""
+    low = f"shiftright({first} + shiftleft(1L, l) - 1, l)"
+    high = f"shiftright({end}, l)"
+    return F.expr(
+        f"""filter(flatten(transform(sequence(0, {levels}), l -> array(
+            IF({low} < {high} AND {low} % 2 = 1, struct(l AS level, {low} AS number), NULL),
+            IF({low} < {high} AND {high} % 2 = 1, struct(l AS level, {high} - 1 AS number), NULL)))), b -> b IS NOT NULL)"""
+    )
+
+
 def lowest_named(playlists: DataFrame, req: DataFrame) -> DataFrame:
     """(seq, lowest_named): the smallest playlist id named exactly ``playlist_name`` just before seq.
 
-    Playlists that hold their name from before the log to its end are reduced
-    to one row per name before the join; only names that change inside the
-    log are matched by interval, so a common name does not pair every request
-    with every playlist of that name.
+    The time a playlist holds its name is cut into aligned blocks, two per power of
+    two at most, and each name keeps one smallest id per block.  A request looks up
+    the one block of each size that holds its moment.  So its cost depends on the
+    log's length only by its logarithm, however many playlists take a name in turns.
     """
-    stable = playlists.where((F.col("from_seq") == 0) & (F.col("to_seq") == FOREVER))
-    moving = playlists.where((F.col("from_seq") != 0) | (F.col("to_seq") != FOREVER))
-    stable_min = stable.groupBy(F.col("name").alias("playlist_name")).agg(F.min("playlist_id").alias("_stable"))
-    hit = _alive_at(moving, req, [("playlist_name", "name")], ["playlist_id"], "l_")
-    hit = hit.groupBy("seq").agg(F.min("l_playlist_id").alias("_moving"))
-    return (
-        req.join(stable_min, "playlist_name", "left")
-        .join(hit, "seq", "left")
-        .select("seq", F.least("_stable", "_moving").alias("lowest_named"))
+    last = req.agg(F.max("seq")).first()[0] or 0
+    levels = int(last).bit_length()
+    # A request sees names given before it, up to the one that ends them.
+    held = playlists.where(F.col("from_seq") < last).select(
+        F.col("name").alias("playlist_name"), "playlist_id", (F.col("from_seq") + 1).alias("_first"),
+        (F.least("to_seq", F.lit(last)) + 1).alias("_end"),
+    )
+    lowest = (
+        held.select("playlist_name", "playlist_id", F.explode(_blocks("_first", "_end", levels)).alias("_block"))
+        .groupBy("playlist_name", "_block")
+        .agg(F.min("playlist_id").alias("_lowest"))
     )
+    around = F.expr(f"transform(sequence(0, {levels}), l -> struct(l AS level, shiftright(seq, l) AS number))")
+    found = req.select("seq", "playlist_name", F.explode(around).alias("_block")).join(lowest, ["playlist_name", "_block"])
+    return found.groupBy("seq").agg(F.min("_lowest").alias("lowest_named"))
 
 
 def _write(df: DataFrame, name: str) -> DataFrame:
@@ -581,7 +612,7 @@ def _narrowed(state: UserState, pre: DataFrame) -> UserState:
     members = state.playlist_songs.join(touched, F.col("track_id") == F.col("t"), "left_semi")
     return UserState(
         state.app_users, state.playlists, _write(members, "touched_members"), state.songs,
-        state.last_user_id, state.last_playlist_id,
+        state.last_user_id, state.last_playlist_id, state.known_playlist_id,
     )
 
 
@@ -593,7 +624,7 @@ def apply_requests(state: UserState, requests: DataFrame, max_rounds: int | None
     the statuses are stable, and raises if the bound is hit first.
     """
     req = requests.select(*REQUEST_COLUMNS)
-    pre = _write(static_status(req, state.songs), "requests")
+    pre = _write(static_status(req, state.songs, state.known_playlist_id), "requests")
     ops = pre.select("seq", "op")
     # The ops in the log: at most one row per known op.
     present = frozenset(r["op"] for r in pre.where(F.col("op").isin(*OPS)).select("op").distinct().collect())
@@ -658,9 +689,10 @@ def _result(state: UserState, pre: DataFrame, statuses: DataFrame, context: dict
     final_users = users.where(F.col("to_seq") == FOREVER).select(
         "user_id", "username", "email", "password_hash", "created_at"
     )
-    touches = with_status.where(
+    touched = with_status.where(
         (F.col("status") == "ok") & F.col("op").isin("add_song", "remove_song", "rename_playlist")
-    ).groupBy("playlist_id").agg(F.max(F.struct("seq", "received_at")).alias("_t"))
+    ).select("playlist_id", "seq", "received_at")
+    touches = touched.groupBy("playlist_id").agg(F.max(F.struct("seq", "received_at")).alias("_t"))
     final_names = playlists.where(F.col("to_seq") == FOREVER).select("playlist_id", "user_id", "name")
     final_playlists = (
         final_names.join(births.select("playlist_id", "created_date", "updated_at"), "playlist_id")
@@ -704,7 +736,10 @@ def _result(state: UserState, pre: DataFrame, statuses: DataFrame, context: dict
     pids = births.agg(F.max("playlist_id")).collect()[0][0]
     last_user = max(state.last_user_id, int(ids or 0), _max_created(context["created_users"], "new_user_id"))
     last_playlist = max(state.last_playlist_id, int(pids or 0))
-    return ChangeResult(outcomes, final_users, final_playlists, final_members, last_user, last_playlist, rounds, playlists)
+    return ChangeResult(
+        outcomes, final_users, final_playlists, final_members, last_user, last_playlist, rounds, playlists,
+        users, births, members, touched,
+    )
 
 
 def _max_created(df: DataFrame, col: str) -> int:
@@ -731,4 +766,5 @@ def initial_state(
         songs=songs.select("track_id", "genre", "popularity"),
         last_user_id=max(int(last_user_id), int(max_user)),
         last_playlist_id=max(int(last_playlist_id), int(max_playlist)),
+        known_playlist_id=int(max_playlist),
     )

@@ -1,20 +1,13 @@
-"""The change job: apply the request log to the user tables, batch by batch, with restarts.
-
-Requests carry a ``batch_no`` (their day of arrival) that never decreases with
-``seq``.  The job applies the batches that are not yet applied, commits the
-user tables and the outcomes as a new version, and records the last batch it
-applied.  A stopped run leaves no half-applied batch: a version becomes
-visible only through the progress record written after it, and a restart
-resumes after the last recorded batch, so no request is applied twice.
-
-``batches_per_commit`` chooses how many batches one commit covers.  Every
-commit applies its requests exactly in ``seq`` order (see
-:mod:`cadenza.operators.changes`), so the tables after any commit equal the
-tables after applying the log one request at a time up to that batch.
+"""Reports on change requests, and commits of user tables as whole versions.
+
+A version becomes visible only through the progress record written after it, so a
+stopped commit is never seen.  :mod:`cadenza.plans.batches` applies a whole log with
+one published state per batch.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import time
 import uuid
@@ -67,7 +60,7 @@ def commit(spark: SparkSession, root: str, result: ChangeResult, last_batch_no:
     return version
 
 
-def committed_state(spark: SparkSession, root: str, songs: DataFrame, record) -> UserState:
+def committed_state(spark: SparkSession, root: str, songs: DataFrame, record, known_playlist_id: int = FOREVER) -> UserState:
     path = f"{root}/{record['version']}"
     return UserState(
         app_users=spark.read.schema(S.APP_USERS).parquet(f"{path}/app_users"),
@@ -76,6 +69,7 @@ def committed_state(spark: SparkSession, root: str, songs: DataFrame, record) ->
         songs=songs.select("track_id", "genre", "popularity"),
         last_user_id=int(record["last_user_id"]),
         last_playlist_id=int(record["last_playlist_id"]),
+        known_playlist_id=known_playlist_id,
     )
 
 
@@ -89,36 +83,6 @@ def all_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(OUTCOME_SCHEMA).parquet(*paths)
 
 
-def apply_change_log(
-    spark: SparkSession,
-    start: UserState,
-    requests: DataFrame,
-    root: str,
-    batches_per_commit: int | None = None,
-) -> UserState:
-    """Apply every request whose batch is not yet committed under ``root``; return the final state.
-
-    ``start`` is the state before the first batch; after a restart the state
-    of the last commit is used instead.
-    """
-    record = last_commit(spark, root)
-    state = start if record is None else committed_state(spark, root, start.songs, record)
-    done = -1 if record is None else int(record["last_batch_no"])
-    pending = requests.where(F.col("batch_no") > done)
-    # The distinct batch numbers (days) to apply: a short list, one per day.
-    batches = sorted(r[0] for r in pending.select("batch_no").distinct().collect())
-    if not batches:
-        return state
-    step = batches_per_commit or len(batches)
-    for i in range(0, len(batches), step):
-        group = batches[i : i + step]
-        part = pending.where((F.col("batch_no") >= group[0]) & (F.col("batch_no") <= group[-1]))
-        result = apply_requests(state, part)
-        commit(spark, root, result, group[-1])
-        state = committed_state(spark, root, state.songs, last_commit(spark, root))
-    return state
-
-
 def touch_playlists(playlists: DataFrame, touches: DataFrame) -> DataFrame:
     """Set ``updated_at`` of existing playlists to the latest ``at`` in ``touches(playlist_id, at)``."""
     latest = touches.groupBy("playlist_id").agg(F.max("at").alias("_at"))
@@ -226,7 +190,8 @@ def crud_script(state: UserState, clock: dt.datetime) -> list[dict]:
 def crud_round_trip(spark: SparkSession, state: UserState, clock: dt.datetime) -> tuple[DataFrame, ChangeResult]:
     """Run the scripted sequence as one unit; (table_name, rows_before, rows_after) and the result."""
     log = spark.createDataFrame(crud_script(state, clock), S.API_REQUESTS)
-    result = apply_requests(state, log)
+    # The script knows the ids that its own rows get.
+    result = apply_requests(dataclasses.replace(state, known_playlist_id=FOREVER), log)
     before = {"app_users": state.app_users, "playlists": state.playlists, "playlist_songs": state.playlist_songs}
     after = {"app_users": result.app_users, "playlists": result.playlists, "playlist_songs": result.playlist_songs}
     parts = []

@@ -27,6 +27,8 @@ def best_by_genre(songs: list[dict]) -> dict:
 def apply_one_at_a_time(users, playlists, members, songs, requests):
     """Return (outcomes by seq, users, playlists, members) after every request in seq order.
 
+    Playlists created here are reached by name only.
+
     users: {user_id: dict}; playlists: {playlist_id: dict}; members: {(playlist_id, track_id): date_added}.
     """
     users = {k: dict(v) for k, v in users.items()}
@@ -35,7 +37,7 @@ def apply_one_at_a_time(users, playlists, members, songs, requests):
     song_ids = {s["track_id"] for s in songs}
     best = best_by_genre(songs)
     next_user = max(users, default=0)
-    next_playlist = max(playlists, default=0)
+    next_playlist = known = max(playlists, default=0)
     out = {}
     for r in sorted(requests, key=lambda x: x["seq"]):
         op, t = r["op"], r["received_at"]
@@ -84,7 +86,7 @@ def apply_one_at_a_time(users, playlists, members, songs, requests):
                 status = "invalid"
             elif len(r["playlist_name"]) > 120:
                 status = "too_long"
-            elif pid not in playlists:
+            elif pid not in playlists or pid > known:
                 status = "not_found"
             elif any(
                 q != pid and p["user_id"] == playlists[pid]["user_id"] and p["name"] == r["playlist_name"]
@@ -99,7 +101,7 @@ def apply_one_at_a_time(users, playlists, members, songs, requests):
             pid = r["playlist_id"]
             if _zero(pid):
                 status = "invalid"
-            elif pid not in playlists:
+            elif pid not in playlists or pid > known:
                 status = "not_found"
             else:
                 del playlists[pid]
@@ -110,7 +112,7 @@ def apply_one_at_a_time(users, playlists, members, songs, requests):
             pid, tr = r["playlist_id"], r["track_id"]
             if _zero(pid) or _blank(tr):
                 status = "invalid"
-            elif pid not in playlists or tr not in song_ids:
+            elif pid not in playlists or pid > known or tr not in song_ids:
                 status = "fk_violation"
             else:
                 members.setdefault((pid, tr), t)
@@ -120,7 +122,7 @@ def apply_one_at_a_time(users, playlists, members, songs, requests):
             pid, tr = r["playlist_id"], r["track_id"]
             if _zero(pid) or _blank(tr):
                 status = "invalid"
-            elif (pid, tr) not in members:
+            elif (pid, tr) not in members or pid > known:
                 status = "not_found"
             else:
                 del members[(pid, tr)]
