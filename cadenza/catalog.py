@@ -30,6 +30,8 @@ class Catalog:
     # Last identity value issued per table.  Kept apart from max(id) so that
     # deleting the newest row never lets its id be issued again.
     last_ids: dict[str, int] = field(default_factory=dict)
+    # Folders that hold the tables read from a store; a changed table has none.
+    folders: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -38,6 +40,7 @@ class Catalog:
         return {n: self.table(n) for n in TABLE_NAMES}
 
     def replace(self, **changes) -> "Catalog":
+        changes.setdefault("folders", {name: kept for name, kept in self.folders.items() if name not in changes})
         return dataclasses.replace(self, **changes)
 
     def last_id(self, table: str) -> int:
@@ -52,4 +55,4 @@ class Catalog:
 def empty_catalog(spark: SparkSession) -> Catalog:
     """A catalog of the eight declared tables with no rows."""
     frames = {n: spark.createDataFrame([], s) for n, s in S.CATALOG_TABLES.items()}
-    return Catalog(**frames, last_ids={t: 0 for t in S.ID_COLUMNS})
+    return Catalog(**frames, last_ids={t: 0 for t in S.ID_COLUMNS}, folders={name: () for name in TABLE_NAMES})

@@ -197,6 +197,52 @@ def validate_catalog(
     return reduce(DataFrame.unionByName, out)
 
 
+def breaks_row_rule(table: str, as_of: dt.datetime) -> Column:
+    """Whether a row breaks a rule that it alone decides: a null, a text over its limit or a value out of range."""
+    broken = [F.col(f.name).isNull() for f in S.CATALOG_TABLES[table].fields if (table, f.name) not in NULLABLE]
+    broken += [F.char_length(rstrip_spaces(column)) > limit for (t, column), limit in LENGTH_LIMITS.items() if t == table]
+    if table == "songs":
+        broken += [~rule for _, rule in song_rules()]
+    elif table == "song_artists":
+        broken.append(F.col("billing_order") <= 0)
+    elif table == "albums":
+        broken.append((F.col("release_year") < 1900) | (F.col("release_year") > as_of.year + 1))
+    return reduce(lambda a, b: a | b, [F.coalesce(b, F.lit(False)) for b in broken])
+
+
+def check_added_keys(base: Catalog, added: dict[str, DataFrame]) -> DataFrame:
+    """Repeated keys and missing parents among rows added to ``base``: (check_name, table_name, rule, row_key).
+
+    Of the stored rows only key columns are read.
+    """
+    parts = [
+        check_unique(added).select(
+            F.lit("check_unique").alias("check_name"), "table_name", F.col("key_name").alias("rule"), F.col("key_value").alias("row_key")
+        )
+    ]
+    for table, rows in added.items():
+        for key in UNIQUE_KEYS[table]:
+            taken = rows.join(base.table(table).select(*key), key, "left_semi")
+            parts.append(
+                taken.select(
+                    F.lit("check_unique").alias("check_name"), F.lit(table).alias("table_name"),
+                    F.lit("/".join(key)).alias("rule"), F.concat_ws("/", *[F.col(c).cast("string") for c in key]).alias("row_key"),
+                )
+            )
+    for child, column, parent, parent_column in FOREIGN_KEYS:
+        if child in added:
+            parents = base.table(parent).select(F.col(parent_column).alias(column))
+            if parent in added:
+                parents = parents.union(added[parent].select(parent_column))
+            parts.append(
+                added[child].join(parents, column, "left_anti").select(
+                    F.lit("check_references").alias("check_name"), F.lit(child).alias("table_name"),
+                    F.lit(column).alias("rule"), row_key(child).alias("row_key"),
+                )
+            )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def cascade_delete_users(cat: Catalog, user_ids: DataFrame) -> Catalog:
     """Delete users, their playlists and those playlists' memberships (ON DELETE CASCADE)."""
     ids = user_ids.select("user_id").distinct()

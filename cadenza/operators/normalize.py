@@ -1,9 +1,9 @@
 """Normalizing staged feed lines into artists, albums, songs and credits.
 
-Each step reads all staged lines (losing listings included), inserts only
-rows whose natural key is new, and numbers the new rows after the last id the
-table ever issued.  Existing rows are never changed, so loading the same feed
-twice changes nothing.
+Each step reads all staged lines (losing listings included) and returns only the
+rows to add: those whose natural key is new, numbered after the last id the table
+ever issued.  Existing rows are never changed, so loading the same feed twice adds
+nothing.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ def artist_names(raw: DataFrame) -> DataFrame:
     )
 
 
-def extract_artists(cat: Catalog, raw: DataFrame, as_of: dt.datetime) -> Catalog:
-    """Insert artist names not yet stored, numbered in binary name order."""
+def new_artists(cat: Catalog, raw: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, int]:
+    """Artists not yet stored, numbered in binary name order, and the last id issued."""
     new = artist_names(raw).join(cat.artists.select("name"), "name", "left_anti")
     numbered, last = assign_ids(new, ["name"], "artist_id", start=cat.last_id("artists"))
     rows = numbered.select(
@@ -38,7 +38,7 @@ def extract_artists(cat: Catalog, raw: DataFrame, as_of: dt.datetime) -> Catalog
         F.lit(None).cast("string").alias("country"),
         F.lit(as_of).cast("timestamp").alias("created_at"),
     )
-    return cat.replace(artists=cat.artists.unionByName(rows)).with_last_id("artists", last)
+    return rows, last
 
 
 def album_pairs(raw: DataFrame) -> DataFrame:
@@ -54,8 +54,8 @@ def _artist_ids(cat: Catalog, name_col: str, id_col: str) -> DataFrame:
     return cat.artists.select(F.col("name").alias(name_col), F.col("artist_id").alias(id_col))
 
 
-def extract_albums(cat: Catalog, raw: DataFrame, as_of: dt.datetime) -> Catalog:
-    """Insert (title, first-billed artist) albums not yet stored, numbered by (title, artist id)."""
+def new_albums(cat: Catalog, raw: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, int]:
+    """(title, first-billed artist) albums not yet stored, numbered by (title, artist id), and the last id issued."""
     pairs = album_pairs(raw).join(_artist_ids(cat, "primary_artist", "primary_artist_id"), "primary_artist")
     new = pairs.select("title", "primary_artist_id").join(
         cat.albums.select("title", "primary_artist_id"), ["title", "primary_artist_id"], "left_anti"
@@ -68,7 +68,7 @@ def extract_albums(cat: Catalog, raw: DataFrame, as_of: dt.datetime) -> Catalog:
         F.lit(None).cast("int").alias("release_year"),
         F.lit(as_of).cast("timestamp").alias("created_at"),
     )
-    return cat.replace(albums=cat.albums.unionByName(rows)).with_last_id("albums", last)
+    return rows, last
 
 
 def song_winners(raw: DataFrame) -> DataFrame:
@@ -107,8 +107,8 @@ _SONG_FEATURES = [
 ]
 
 
-def dedupe_songs(cat: Catalog, raw: DataFrame, as_of: dt.datetime) -> Catalog:
-    """Insert one song per new track_id from its winning line, numbered by track_id."""
+def new_songs(cat: Catalog, raw: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, int]:
+    """One song per new track_id from its winning line, numbered by track_id, and the last id issued."""
     winners = song_winners(raw).join(cat.songs.select("track_id"), "track_id", "left_anti")
     albums = cat.albums.select(
         F.col("album_id"), F.col("title").alias("album_name"), "primary_artist_id"
@@ -126,7 +126,7 @@ def dedupe_songs(cat: Catalog, raw: DataFrame, as_of: dt.datetime) -> Catalog:
         F.col("track_genre").alias("genre"),
         F.lit(as_of).cast("timestamp").alias("created_at"),
     )
-    return cat.replace(songs=cat.songs.unionByName(rows)).with_last_id("songs", last)
+    return rows, last
 
 
 def credit_positions(raw: DataFrame) -> DataFrame:
@@ -148,13 +148,12 @@ def credit_positions(raw: DataFrame) -> DataFrame:
     ).select("track_id", "artist", F.col("_first.position").cast("smallint").alias("billing_order"))
 
 
-def link_song_artists(cat: Catalog, raw: DataFrame) -> Catalog:
-    """Insert credits (song, artist, billing_order) not yet stored, for staged lines of known songs."""
+def new_credits(cat: Catalog, raw: DataFrame) -> DataFrame:
+    """Credits (song, artist, billing_order) not yet stored, for staged lines of known songs."""
     positions = credit_positions(raw)
     resolved = positions.join(cat.songs.select("track_id", "song_id"), "track_id").join(
         _artist_ids(cat, "artist", "artist_id"), "artist"
     )
-    new = resolved.select("song_id", "artist_id", "billing_order").join(
+    return resolved.select("song_id", "artist_id", "billing_order").join(
         cat.song_artists.select("song_id", "artist_id"), ["song_id", "artist_id"], "left_anti"
     )
-    return cat.replace(song_artists=cat.song_artists.unionByName(new))

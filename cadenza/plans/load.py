@@ -1,9 +1,9 @@
 """The load job: track feed -> staging table -> artists, albums, songs, credits.
 
-``load_catalog`` is all or nothing: it checks for what would make the load
-fail, builds the new tables, validates them, and only then returns (and, with
-a ``root``, publishes) the new catalog.  Loading onto an existing catalog only
-adds rows, so rerunning a delivery changes nothing.
+``load_catalog`` is all or nothing.  It writes the staging table and the added rows to the
+folder of a new version, checks them there, and only then publishes the version.  When
+anything fails, it removes that folder.  Loading onto an existing catalog only adds rows:
+the stored files stay as they are, and of the stored rows only keys are read again.
 """
 
 from __future__ import annotations
@@ -11,24 +11,19 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.catalog import Catalog, empty_catalog
 from cadenza.functions.rules import first_broken_rule
 from cadenza.functions.text import char_length, strip_spaces
-from cadenza.operators.integrity import validate_catalog
-from cadenza.operators.normalize import (
-    dedupe_songs,
-    extract_albums,
-    extract_artists,
-    link_song_artists,
-    song_winners,
-)
+from cadenza.operators import normalize as N
+from cadenza.operators.integrity import breaks_row_rule, check_added_keys, validate_catalog
 from cadenza.session import configure, scratch_path
 from cadenza.sources.feed import read_feed, read_table
 from cadenza.schema import CATALOG_TABLES, FEED_COLUMNS, FEED_TEXT_COLUMNS
-from cadenza.sources.store import FILE_SORT, write_catalog, write_table
+from cadenza.sources.records import exists, file_state, remove_own
+from cadenza.sources.store import FILE_SORT, new_version, publish, read_catalog, write_catalog, write_table
 
 # The fixed transaction clock the catalog jobs run with unless told otherwise.
 DEFAULT_CLOCK = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -54,7 +49,7 @@ def feed_load_errors(raw: DataFrame) -> DataFrame:
         .select(F.lit("duplicate_source_row").alias("rule"), "source_row")
     )
     genre = (
-        song_winners(raw)
+        N.song_winners(raw)
         .where(char_length("track_genre") > 100)
         .select(F.lit("genre_too_long").alias("rule"), "source_row")
     )
@@ -62,14 +57,12 @@ def feed_load_errors(raw: DataFrame) -> DataFrame:
     return dup.unionByName(genre).unionByName(track)
 
 
-def stage(spark: SparkSession, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a delivery into the staging table and the quarantined lines, in one scan.
+def stage(feed: DataFrame, path: str) -> None:
+    """Write a delivery to ``path`` in one scan, its clean lines apart from those set aside.
 
-    Both are written to one folder partitioned by outcome, so the staging
-    table (read four times by the load) and the quarantine are stored apart.
-    Returns (raw_tracks, quarantine).
+    The staging table (read four times by the load) is in ``outcome=clean``.  The other
+    folders are named after the first rule that their lines break.
     """
-    path = scratch_path(spark, "staging")
     # The rule check is computed once as a column; the stripped text columns
     # read it instead of repeating the 21-branch expression.
     with_status = feed.withColumn("outcome", F.coalesce(first_broken_rule(), F.lit("clean")))
@@ -80,29 +73,9 @@ def stage(spark: SparkSession, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         for n, _ in FEED_COLUMNS
     ]
     staged = with_status.select(*cols, "outcome")
-    # A delivery of a few large unsplittable files scans in a few tasks, and
-    # every later step would inherit that.  Spread such input evenly (round
-    # robin, so a hot track or repeated blank lines cannot skew it); a feed
-    # that already scans in parallel keeps its scan partitioning.
-    parallelism = spark.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() < parallelism:
-        staged = staged.repartition(parallelism)
-    staged.write.partitionBy("outcome").parquet(path)
-    stored = spark.read.parquet(path)
-    raw = stored.where(F.col("outcome") == "clean").select(*[F.col(n).cast(t) for n, t in FEED_COLUMNS])
-    quarantine = stored.where(F.col("outcome") != "clean").select(
-        "source_row", "track_id", F.col("outcome").alias("reason")
-    )
-    return raw, quarantine
-
-
-def normalize(cat: Catalog, raw: DataFrame, as_of: dt.datetime) -> Catalog:
-    """Run the four normalization steps in dependency order."""
-    cat = cat.replace(raw_tracks=raw)
-    cat = extract_artists(cat, raw, as_of)
-    cat = extract_albums(cat, raw, as_of)
-    cat = dedupe_songs(cat, raw, as_of)
-    return link_song_artists(cat, raw)
+    # A delivery of a few large unsplittable files scans in a few tasks, and every later step
+    # would inherit that.  Dealing lines out in turn also keeps a hot track from skewing a task.
+    staged.repartition(feed.sparkSession.sparkContext.defaultParallelism).write.partitionBy("outcome").parquet(path)
 
 
 def materialize(cat: Catalog, tables: list[str]) -> Catalog:
@@ -128,6 +101,41 @@ def first_problems(df: DataFrame, n: int = 5) -> list[tuple]:
     return [tuple(r) for r in df.take(n)]
 
 
+def _add_rows(cat: Catalog, table: str, rows: DataFrame, folder: str, as_of: dt.datetime) -> tuple[Catalog, int]:
+    """Write rows added to a table as a folder of their own; the catalog with them, and how many break a row rule.
+
+    The rules are counted while the rows are written, so they need no scan of their own.
+    """
+    broken, path = Observation(f"{table} rules"), f"{folder}/{table}"
+    write_table(rows.observe(broken, F.count_if(breaks_row_rule(table, as_of)).alias("rows")), path, FILE_SORT.get(table))
+    spark, parts = rows.sparkSession, (*cat.folders.get(table, ()), path)
+    stored = spark.read.schema(CATALOG_TABLES[table]).parquet(*parts)
+    return cat.replace(**{table: stored}, folders={**cat.folders, table: parts}), broken.get["rows"]
+
+
+def _with_feed(base: Catalog, folder: str, as_of: dt.datetime) -> Catalog:
+    """``base`` with the staged lines in ``folder`` normalized into it; raises LoadError when an added row breaks a rule."""
+    staging = f"{folder}/feed/outcome=clean"
+    spark = base.artists.sparkSession
+    # Without any clean line there is no such folder.
+    clean = (staging,) if exists(spark, staging) else ()
+    raw = spark.read.schema(CATALOG_TABLES["raw_tracks"]).parquet(*clean) if clean else base.raw_tracks.limit(0)
+    problems = first_problems(feed_load_errors(raw))
+    if problems:
+        raise LoadError(f"feed cannot be loaded: {problems}")
+    cat = base.replace(raw_tracks=raw, folders={**base.folders, "raw_tracks": clean})
+    broken = {}
+    for table, find in (("artists", N.new_artists), ("albums", N.new_albums), ("songs", N.new_songs)):
+        rows, last = find(cat, raw, as_of)
+        cat, broken[table] = _add_rows(cat.with_last_id(table, last), table, rows, folder, as_of)
+    cat, broken["song_artists"] = _add_rows(cat, "song_artists", N.new_credits(cat, raw), folder, as_of)
+    added = {name: spark.read.schema(CATALOG_TABLES[name]).parquet(f"{folder}/{name}") for name in broken}
+    violations = [(name, rows) for name, rows in broken.items() if rows] or first_problems(check_added_keys(base, added))
+    if violations:
+        raise LoadError(f"loaded catalog breaks integrity rules: {violations}")
+    return cat
+
+
 def load_catalog(
     spark: SparkSession,
     feed: DataFrame,
@@ -135,27 +143,31 @@ def load_catalog(
     as_of: dt.datetime = DEFAULT_CLOCK,
     root: str | None = None,
 ) -> Catalog:
-    """Load a feed delivery onto ``base`` (an empty catalog by default).
+    """Load a feed delivery onto ``base`` (an empty catalog by default) and publish the result.
+
+    Returns the catalog as published under ``root``, by default a new folder below the
+    checkpoint root.  Tables of ``base`` that are stored already are not written again.
 
-    Raises :class:`LoadError` when two clean lines share a source_row, a
-    winning genre is over 100 characters or a track_id over 64, or when the
-    new tables break any integrity rule.  The new tables are written to an
-    unpublished folder and checked there; with ``root`` the whole catalog is
-    then published there as a new version.  A failed load publishes nothing.
+    Raises :class:`LoadError` when two clean lines share a source_row, a winning genre is
+    over 100 characters or a track_id over 64, or when an added row breaks an integrity
+    rule.  A failed load publishes nothing and leaves no folder.
     """
     configure(spark)
-    base = base or empty_catalog(spark)
-    raw, _ = stage(spark, feed)
-    problems = first_problems(feed_load_errors(raw))
-    if problems:
-        raise LoadError(f"feed cannot be loaded: {problems}")
-    cat = materialize(normalize(base, raw, as_of), LOAD_TABLES[1:])
-    violations = first_problems(validate_catalog(cat, as_of, tables=LOAD_TABLES))
-    if violations:
-        raise LoadError(f"loaded catalog breaks integrity rules: {violations}")
-    if root is not None:
-        write_catalog(cat, root)
-    return cat
+    base, root, version = base or empty_catalog(spark), (root or scratch_path(spark, "catalog")).rstrip("/"), new_version()
+    folder = f"{root}/{version}"
+    try:
+        stage(feed, f"{folder}/feed")
+        for name in [n for n in CATALOG_TABLES if n not in base.folders and n != "raw_tracks"]:
+            path = f"{folder}/given_{name}"
+            write_table(base.table(name), path, FILE_SORT.get(name))
+            stored = spark.read.schema(CATALOG_TABLES[name]).parquet(path)
+            base = base.replace(**{name: stored}, folders={**base.folders, name: (path,)})
+        cat = _with_feed(base, folder, as_of)
+        publish(spark, root, version, cat.folders, cat.last_ids)
+    except BaseException:
+        remove_own(spark, folder)
+        raise
+    return read_catalog(spark, root, version)
 
 
 def publish_if_valid(cat: Catalog, root: str, as_of: dt.datetime = DEFAULT_CLOCK) -> tuple[str | None, DataFrame]:
@@ -206,11 +218,8 @@ def user_catalog(spark: SparkSession, tables_dir: str) -> Catalog:
 
 
 def table_versions(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> tuple:
-    """Rows and newest file time of each table, which change when a table is written anew."""
-    newest = F.max("_metadata.file_modification_time").cast("string")
-    return tuple(
-        tuple(spark.read.parquet(f"{tables_dir}/{name}.parquet").agg(F.count(F.lit(1)), newest).first()) for name in names
-    )
+    """The state of each table's files, which changes when a table is written anew."""
+    return tuple(file_state(spark, f"{tables_dir}/{name}.parquet") for name in names)
 
 
 USER_TABLES = ("app_users", "playlists", "playlist_songs")

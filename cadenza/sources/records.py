@@ -29,11 +29,25 @@ def write_record(spark: SparkSession, folder: str, name: str, record: dict) -> N
 
 def read_records(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All records of a folder; no rows where none was published yet."""
-    files, path = _file(spark, folder)
-    return spark.read.schema(schema).json(folder) if files.exists(path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(folder) if exists(spark, folder) else spark.createDataFrame([], schema)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, target = _file(spark, path)
+    return files.exists(target)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself made in this run."""
     files, target = _file(spark, path)
     files.delete(target, True)
+
+
+def file_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """(files, bytes, newest change) below a path, which differ once a table was written anew."""
+    files, target = _file(spark, path)
+    listed, found = files.listFiles(target, True), []
+    while listed.hasNext():
+        entry = listed.next()
+        found.append((entry.getLen(), entry.getModificationTime()))
+    return len(found), sum(size for size, _ in found), max((at for _, at in found), default=0)

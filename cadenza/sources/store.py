@@ -1,10 +1,13 @@
 """Storing a catalog as Parquet tables and reading it back.
 
 A catalog is written to a new version folder below a root.  Only after every
-table (and the last-id table) is written does a one-row marker publish the
-version; readers always open the newest published version, so they keep
-seeing the old catalog until the new one is complete, and a write that stops
-half way is never seen.  Nothing is modified in place.
+table (and the last-id table) is written does one record publish the version;
+readers always open the newest published version, so they keep seeing the old
+catalog until the new one is complete, and a write that stops half way is never
+seen.  Nothing is modified in place.
+
+A version lists the folders that hold each table.  A version that only adds rows
+lists the folders of the one before it and one with the added rows.
 """
 
 from __future__ import annotations
@@ -18,9 +21,10 @@ from pyspark.sql import functions as F
 
 from cadenza import schema as S
 from cadenza.catalog import TABLE_NAMES, Catalog
+from cadenza.sources.records import read_records, remove_own, write_record
 
-_PUBLISHED = "_published"
-_LAST_IDS = "_last_ids"
+_PUBLISHED = "published"
+_LAST_IDS = "last_ids"
 
 # Sort keys inside files, so Parquet min/max statistics let scans skip row
 # groups on the common filters (songs by genre, memberships by playlist).
@@ -40,76 +44,65 @@ def write_table(df: DataFrame, path: str, sort: list[str] | None = None) -> None
     out.write.mode("errorifexists").parquet(path)
 
 
+def new_version() -> str:
+    """A name for a new version; later names sort after earlier ones."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, root: str, version: str, folders: dict[str, tuple[str, ...]], last_ids: dict[str, int]) -> None:
+    """Make a version whose tables are fully written visible to readers."""
+    ids = [(t, int(v)) for t, v in sorted(last_ids.items())]
+    spark.createDataFrame(ids, S.NEXT_IDS).coalesce(1).write.parquet(f"{_root(root)}/{version}/{_LAST_IDS}")
+    at = dt.datetime.now(dt.timezone.utc).isoformat()
+    record = {"version": version, "published_at": at, "folders": {name: list(parts) for name, parts in folders.items()}}
+    write_record(spark, f"{_root(root)}/{_PUBLISHED}", version, record)
+
+
 def write_catalog(cat: Catalog, root: str, tables: list[str] | None = None, base_version: str | None = None) -> str:
     """Write the catalog to a new version folder under ``root`` and publish it.
 
     ``tables`` limits which tables are written; the others are taken from
     ``base_version`` (a published version under the same root), so a change
     that only touches user tables does not rewrite the songs.  Returns the
-    new version's name.
+    new version's name.  If the write fails, its folder is removed.
     """
     spark = cat.raw_tracks.sparkSession
-    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     path = f"{_root(root)}/{version}"
     names = tables or TABLE_NAMES
-    sources: dict[str, str] = {}
-    for name in TABLE_NAMES:
-        if name in names:
+    if base_version is None and set(names) != set(TABLE_NAMES):
+        raise ValueError("not all tables are written and no base version is given")
+    folders = {} if base_version is None else dict(read_catalog(spark, root, base_version).folders)
+    try:
+        for name in names:
             write_table(cat.table(name), f"{path}/{name}", FILE_SORT.get(name))
-            sources[name] = version
-        else:
-            if base_version is None:
-                raise ValueError(f"table {name} is not written and no base version is given")
-            sources[name] = _table_version(spark, root, base_version, name)
-    ids = [(t, int(v)) for t, v in sorted(cat.last_ids.items())]
-    spark.createDataFrame(ids, S.NEXT_IDS).coalesce(1).write.parquet(f"{path}/{_LAST_IDS}")
-    # The table map says which version folder holds each table.
-    table_map = [(version, n, sources[n], dt.datetime.now(dt.timezone.utc)) for n in TABLE_NAMES]
-    spark.createDataFrame(
-        table_map, "version string, table_name string, source_version string, published_at timestamp"
-    ).coalesce(1).write.parquet(f"{_root(root)}/{_PUBLISHED}/{version}")
+            folders[name] = (f"{path}/{name}",)
+        publish(spark, root, version, folders, cat.last_ids)
+    except BaseException:
+        remove_own(spark, path)
+        raise
     return version
 
 
 def _published(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", "true").parquet(f"{_root(root)}/{_PUBLISHED}")
+    return read_records(spark, f"{_root(root)}/{_PUBLISHED}", "version string, published_at string, folders map<string, array<string>>")
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest published version under ``root``, or None when there is none."""
-    try:
-        row = _published(spark, root).agg(F.max("version").alias("v")).collect()
-    except Exception as exc:  # no catalog published yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return row[0]["v"] if row else None
-
-
-def _table_version(spark: SparkSession, root: str, version: str, name: str) -> str:
-    rows = (
-        _published(spark, root)
-        .where((F.col("version") == version) & (F.col("table_name") == name))
-        .select("source_version")
-        .collect()
-    )
-    if not rows:
-        raise ValueError(f"version {version} has no table {name}")
-    return rows[0]["source_version"]
+    return _published(spark, root).agg(F.max("version")).first()[0]
 
 
 def read_catalog(spark: SparkSession, root: str, version: str | None = None) -> Catalog:
     """Read a published catalog with the declared schemas (newest version by default)."""
     version = version or latest_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no catalog published under {root}")
-    table_map = {
-        r["table_name"]: r["source_version"]
-        for r in _published(spark, root).where(F.col("version") == version).collect()
+    record = version and _published(spark, root).where(F.col("version") == version).first()
+    if not record:
+        raise FileNotFoundError(f"no such catalog published under {root}")
+    folders = {name: tuple(record["folders"].get(name, ())) for name in TABLE_NAMES}
+    frames = {
+        name: spark.read.schema(S.CATALOG_TABLES[name]).parquet(*parts) if parts else spark.createDataFrame([], S.CATALOG_TABLES[name])
+        for name, parts in folders.items()
     }
-    frames = {}
-    for name in TABLE_NAMES:
-        schema = S.CATALOG_TABLES[name]
-        frames[name] = spark.read.schema(schema).parquet(f"{_root(root)}/{table_map[name]}/{name}")
     ids = spark.read.schema(S.NEXT_IDS).parquet(f"{_root(root)}/{version}/{_LAST_IDS}").collect()
-    return Catalog(**frames, last_ids={r["table_name"]: r["last_id"] for r in ids})
+    return Catalog(**frames, last_ids={r["table_name"]: r["last_id"] for r in ids}, folders=folders)
