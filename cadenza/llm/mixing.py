@@ -24,8 +24,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.text import word_bytes
-from cadenza.session import checkpoint_root
+from cadenza.llm.text import free_name, small_batches, word_bytes
+from cadenza.session import checkpoint_root, scratch_path
 
 WORD_BUCKETS = 128
 TOPICS = 8
@@ -48,50 +48,48 @@ class TopicModel:
     means: dict[str | None, np.ndarray]
     centres: np.ndarray
 
-    def topics(self, frequencies: np.ndarray, languages: pd.Series) -> np.ndarray:
+    def around_mean(self, frequencies: pd.Series, languages: pd.Series) -> np.ndarray:
+        """Each row's frequencies less the mean of its language."""
+        means = np.array([self.means[lang] for lang in languages]).reshape(len(languages), WORD_BUCKETS)
+        return np.array(frequencies.tolist()).reshape(means.shape) - means
+
+    def topics(self, frequencies: pd.Series, languages: pd.Series) -> np.ndarray:
         """The nearest centre of each row."""
-        points = frequencies - self.means_of(languages)
-        return ((self.centres**2).sum(1) - 2 * points @ self.centres.T).argmin(1)
+        return ((self.centres**2).sum(1) - 2 * self.around_mean(frequencies, languages) @ self.centres.T).argmin(1)
+
+
+def with_frequencies(docs: DataFrame, name: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with struct<f, tokens> in column ``name``: the text's word frequencies and number of words.
 
-    def means_of(self, languages: pd.Series) -> np.ndarray:
-        """The mean of each row's language."""
-        return np.array([self.means[lang] for lang in languages]).reshape(len(languages), WORD_BUCKETS)
+    The result is stored, so that no later step splits the texts again.
+    """
+    small_batches(docs.sparkSession)
+
+    @F.pandas_udf("f array<float>, tokens bigint")
+    def frequencies(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([word_frequencies(text) for text in texts], columns=["f", "tokens"])
 
+    path = scratch_path(docs.sparkSession, "mix-words")
+    docs.withColumn(name, frequencies(F.col(text_col).cast("binary"))).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
-def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = TOPICS) -> TopicModel:
-    """Take the language means and place the topic centres over all of ``docs``; an empty table has the single topic 0."""
-    checkpoint_root(docs.sparkSession)
 
-    @F.pandas_udf("array<float>")
-    def frequencies(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: word_frequencies(text)[0], na_action=None)
+def fit_topics(frequencies: DataFrame, topics: int = TOPICS) -> TopicModel:
+    """Language means and topic centres over all rows of ``frequencies`` (lang, f); no rows have the single topic 0."""
+    checkpoint_root(frequencies.sparkSession)
 
     @F.pandas_udf("array<double>")
     def centred(rows: pd.Series, languages: pd.Series) -> pd.Series:
-        return pd.Series(list(np.stack(rows) - model.means_of(languages)))
+        return pd.Series(list(model.around_mean(rows, languages)))
 
-    lang = F.col("lang").cast("string").alias("lang")
-    rows = docs.select(lang, frequencies(F.col(text_col).cast("binary")).alias("f")).checkpoint()
-    found = rows.groupBy("lang").agg(Summarizer.mean(array_to_vector("f")).alias("mean")).collect()
+    found = frequencies.groupBy("lang").agg(Summarizer.mean(array_to_vector("f")).alias("mean")).collect()
     model = TopicModel({row["lang"]: row["mean"].toArray() for row in found}, np.zeros((1, WORD_BUCKETS)))
     if not found:
         return model
-    points = rows.select(array_to_vector(centred("f", "lang")).alias("features"))
+    points = frequencies.select(array_to_vector(centred("f", "lang")).alias("features"))
     return TopicModel(model.means, np.array(KMeans(k=topics, seed=1, maxIter=20).fit(points).clusterCenters()))
 
 
-def with_topic_and_tokens(docs: DataFrame, model: TopicModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``_mix`` struct<topic:int, tokens:bigint>: the document's topic and number of words."""
-
-    @F.pandas_udf("topic int, tokens bigint")
-    def assign(texts: pd.Series, languages: pd.Series) -> pd.DataFrame:
-        found = [word_frequencies(t) for t in texts]
-        frequencies = np.array([f for f, _ in found]).reshape(len(texts), WORD_BUCKETS)
-        return pd.DataFrame({"topic": model.topics(frequencies, languages), "tokens": [n for _, n in found]})
-
-    return docs.withColumn("_mix", assign(F.col(text_col).cast("binary"), F.col("lang").cast("string")))
-
-
 @dataclass(frozen=True)
 class Fit:
     """Fitted tokens of each cell, and the largest distance of a marginal from its target share."""
@@ -142,18 +140,15 @@ def reachable(shares: np.ndarray, tokens: np.ndarray, total: float, most: float
     return shares
 
 
-def _same(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
-
-
 def sampling_probabilities(
     docs: DataFrame,
     exponents: dict[str, float] | None = None,
     targets: dict[str, dict] | None = None,
     share: float = 0.5,
     text_col: str = "text",
+    name: str = "_mix",
 ) -> DataFrame:
-    """``docs`` with ``_mix`` struct<topic, tokens, probability, error>.
+    """``docs`` with struct<topic, tokens, probability, error> in column ``name``, which ``docs`` must not have.
 
     ``targets`` gives the share of each level of a dimension; levels not named get 0.
     A share that a level has too few tokens for is lowered and the others rise.
@@ -161,19 +156,24 @@ def sampling_probabilities(
     lifts small levels and lowers a level that holds much of the corpus.  ``share`` is
     the part of all tokens to sample.  Null sources and languages are levels of their
     own.  Texts without words have no tokens and get ``share`` as probability.
+    Repeated rows stay repeated, and other columns may have any name.
     """
-    assigned = with_topic_and_tokens(docs, fit_topics(docs, text_col), text_col)
-    cell = [F.col("source").cast("string").alias("c0"), F.col("lang").cast("string").alias("c1"), F.col("_mix.topic").alias("c2")]
-    cells = assigned.groupBy(*cell).agg(F.sum("_mix.tokens").alias("tokens")).limit(MAX_CELLS + 1).toPandas()
+    words = with_frequencies(docs, name, text_col)
+    source, lang = F.col("source").cast("string"), F.col("lang").cast("string")
+    model = fit_topics(words.select(lang.alias("lang"), F.col(f"{name}.f").alias("f")))
+    topic_of = F.pandas_udf(lambda f, languages: pd.Series(model.topics(f, languages)), "int")
+    assigned = words.withColumn(name, F.struct(topic_of(f"{name}.f", lang).alias("topic"), f"{name}.tokens"))
+    cell = [source.alias("c0"), lang.alias("c1"), F.col(f"{name}.topic").alias("c2")]
+    cells = assigned.groupBy(*cell).agg(F.sum(f"{name}.tokens").alias("tokens")).limit(MAX_CELLS + 1).toPandas()
     if len(cells) > MAX_CELLS:
         raise ValueError(f"more than {MAX_CELLS} combinations of source, language and topic")
     tokens = cells["tokens"].to_numpy(float)
     levels, shares, total = [], [], share * tokens.sum()
-    for name, column in zip(DIMENSIONS, ("c0", "c1", "c2")):
+    for dimension, column in zip(DIMENSIONS, ("c0", "c1", "c2")):
         level, values = pd.factorize(cells[column], use_na_sentinel=False)
-        asked, held = (targets or {}).get(name), np.bincount(level, tokens, len(values))
+        asked, held = (targets or {}).get(dimension), np.bincount(level, tokens, len(values))
         if asked is None:
-            wanted = tempered(held, (exponents or {}).get(name, 0.5))
+            wanted = tempered(held, (exponents or {}).get(dimension, 0.5))
         else:
             wanted = np.array([asked.get(None if pd.isna(v) else v, 0.0) for v in values], float)
         shares.append(reachable(wanted, held, total))
@@ -185,11 +185,13 @@ def sampling_probabilities(
         for a, b, c, p in zip(cells["c0"], cells["c1"], cells["c2"], rates)
     ]
     spark = docs.sparkSession
-    fitted = spark.createDataFrame(rows, "_m0 string, _m1 string, _m2 int, _probability double, _error double")
-    on = _same(F.col("source").cast("string"), F.col("_m0")) & _same(F.col("lang").cast("string"), F.col("_m1"))
-    joined = assigned.join(F.broadcast(fitted), on & (F.col("_mix.topic") == F.col("_m2")))
-    full = F.struct("_mix.topic", "_mix.tokens", F.col("_probability").alias("probability"), F.col("_error").alias("error"))
-    return joined.withColumn("_mix", full).drop("_m0", "_m1", "_m2", "_probability", "_error")
+    fit_name = free_name(assigned, "_fit")
+    fitted = spark.createDataFrame(rows, "c0 string, c1 string, c2 int, probability double, error double")
+    fitted = fitted.select(F.struct("*").alias(fit_name))
+    of_fit = lambda field: F.col(f"{fit_name}.{field}")
+    on = source.eqNullSafe(of_fit("c0")) & lang.eqNullSafe(of_fit("c1")) & (F.col(f"{name}.topic") == of_fit("c2"))
+    full = F.struct(f"{name}.topic", f"{name}.tokens", of_fit("probability"), of_fit("error"))
+    return assigned.join(F.broadcast(fitted), on).withColumn(name, full).drop(fit_name)
 
 
 def is_sampled(probability: Column, *key: Column, seed: int = 11) -> Column:
@@ -199,6 +201,7 @@ def is_sampled(probability: Column, *key: Column, seed: int = 11) -> Column:
 
 
 def sample_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The sampled rows of ``docs``, columns unchanged."""
-    weighted = sampling_probabilities(docs, text_col=text_col, **options)
-    return weighted.where(is_sampled(F.col("_mix.probability"), F.col(id_col), F.col(text_col))).drop("_mix")
+    """The sampled rows of ``docs``, columns unchanged.  Equal rows are sampled together; columns may have any name."""
+    name = free_name(docs, "_mix")
+    weighted = sampling_probabilities(docs, text_col=text_col, name=name, **options)
+    return weighted.where(is_sampled(F.col(f"{name}.probability"), F.col(id_col), F.col(text_col))).drop(name)

@@ -63,7 +63,7 @@ def quality_by_language_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its topic, tokens, sampling probability and whether the sample holds it."""
-    weighted = mixing.sampling_probabilities(_table(spark, tables_dir, "documents"))
+    weighted = mixing.sampling_probabilities(_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text"))
     return weighted.select(
         "doc_id",
         "source",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -42,3 +42,11 @@ BATCH_ROWS = 1_000
 def small_batches(spark: SparkSession) -> None:
     """Let the Python tasks that follow get their rows in small batches, whatever the session was set to."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``table`` has no such column."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

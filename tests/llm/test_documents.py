@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cadenza.llm import decontaminate, license_scan, lm_score, mixing, simhash, toxicity
 from cadenza.llm.graph import component_labels
@@ -212,13 +213,30 @@ def test_topics_know_the_mean_of_a_rare_language(spark):
     """Made up: three texts in a language that 6,000 others are not in."""
     rare = ["uno dos tres", "uno dos", "uno cuatro"]
     rows = [(f"w{i % 50} w{i % 7} n{i}", "en") for i in range(6000)] + [(t, "es") for t in rare]
-    model = mixing.fit_topics(spark.createDataFrame(rows, "text string, lang string"))
+    words = mixing.with_frequencies(spark.createDataFrame(rows, "text string, lang string"), "w")
+    model = mixing.fit_topics(words.select("lang", "w.f"))
     for lang in ("en", "es"):
         expected = np.mean([mixing.word_frequencies(t.encode())[0] for t, own in rows if own == lang], axis=0)
         assert np.allclose(model.means[lang], expected, atol=1e-6)
     assert len(model.centres) == mixing.TOPICS
 
 
+def test_sampled_tokens_meet_the_targets(spark):
+    """Made up: four sources of very different size, sampled to equal shares of a third of all tokens."""
+    rng = np.random.default_rng(0)
+    rows = [(i, " ".join(f"w{x}" for x in rng.integers(300, size=20)), f"s{min(i % 10, 3)}", "en") for i in range(8000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").withColumns(
+        {"_mix": F.lit("clash"), "_fit": F.lit("clash"), "_error": F.lit("clash")}
+    )
+    targets = {"source": {"s0": 0.25, "s1": 0.25, "s2": 0.25, "s3": 0.25}}
+    kept = mixing.sample_mix(table, targets=targets, share=0.3, exponents={"topic": 1.0, "lang": 1.0})
+    assert kept.columns == table.columns
+    held = {r["source"]: r["count"] * 20 for r in kept.groupBy("source").count().collect()}
+    total = 8000 * 20 * 0.3
+    assert abs(sum(held.values()) - total) < 0.05 * total
+    assert all(abs(tokens - total / 4) < 0.1 * total / 4 for tokens in held.values())
+
+
 def test_mixing_keeps_columns_and_takes_odd_rows(docs, no_docs):
     weighted = mixing.sampling_probabilities(docs)
     assert weighted.count() == docs.count()
