@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.text import ascii_lower, words
+from cadenza.llm.text import ascii_lower, free_name, words
 
 WINDOW_WORDS = 10
 #: The set of block hashes is broadcast up to this many rows (16 bytes each), and joined by a shuffle beyond.
@@ -146,22 +146,23 @@ def remove_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``docs`` without benchmark passages, columns unchanged.
+    """``docs`` without benchmark passages, columns unchanged, whatever their names.
 
     Drops documents that hold any window, or with ``drop_documents=False`` cuts the
     hit words, and the separators after them, out of their texts.
     """
     found = find_contamination(docs, benchmark, size, id_col, text_col).where(F.size("spans") > 0)
-    found = found.select(F.col("id").alias("_hit_id"), F.col("digest").alias("_hit_digest"), F.col("spans").alias("_hit_spans"))
-    found = found.dropDuplicates(["_hit_id", "_hit_digest"]).hint("merge")  # grows with the documents
-    same = docs[id_col].eqNullSafe(F.col("_hit_id")) & (F.xxhash64(docs[text_col]) == F.col("_hit_digest"))
+    hit_id, digest, spans = (free_name(docs, name) for name in ("_hit_id", "_hit_digest", "_hit_spans"))
+    found = found.select(F.col("id").alias(hit_id), F.col("digest").alias(digest), F.col("spans").alias(spans))
+    found = found.dropDuplicates([hit_id, digest]).hint("merge")  # grows with the documents
+    same = docs[id_col].eqNullSafe(F.col(hit_id)) & (F.xxhash64(docs[text_col]) == F.col(digest))
     if drop_documents:
         return docs.join(found, same, "left_anti")
     pieces = F.regexp_extract_all(F.col(text_col), F.lit(_PIECES), F.lit(0))
     lead = F.when(F.col(text_col).rlike(r"^[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), 0).otherwise(1)
     kept = F.filter(
         pieces,
-        lambda _, i: ~F.exists("_hit_spans", lambda s: (i - lead >= s["start"]) & (i - lead < s["end"])),
+        lambda _, i: ~F.exists(spans, lambda s: (i - lead >= s["start"]) & (i - lead < s["end"])),
     )
-    cut = F.when(F.col("_hit_spans").isNull(), F.col(text_col)).otherwise(F.array_join(kept, ""))
+    cut = F.when(F.col(spans).isNull(), F.col(text_col)).otherwise(F.array_join(kept, ""))
     return docs.join(found, same, "left").withColumn(text_col, cut).select(docs.columns)
