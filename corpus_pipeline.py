@@ -1,23 +1,22 @@
 """Clean a document corpus for training: drop toxic texts, near-duplicates and benchmark leaks, then mix.
 
 Each stage works on everything the stage before it kept and is written before the next reads it.
-All stages but the last return the columns of the documents they got.
+All stages return the columns of the documents they got, whatever their names.  Null and empty texts
+are clean; all but one of them go as near-duplicates of each other.  An empty table stays empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.llm import decontaminate, mixing, simhash, toxicity
+from cadenza.llm.text import free_name, small_batches
 from cadenza.session import configure, scratch_path
 
 
-#: Texts sent to a Python worker at once.  Documents can be long, and this bounds a worker's memory.
-BATCH_ROWS = 2_000
-
-
 def _session(spark: SparkSession) -> SparkSession:
-    configure(spark).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    small_batches(configure(spark))
     return spark
 
 
@@ -25,7 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents that a model fitted on the labelled ones finds likelier clean than toxic."""
     labels = _session(spark).read.parquet(f"{tables_dir}/labels.parquet")
     model = toxicity.fit(toxicity.labelled_texts(docs, labels))
-    return toxicity.with_score(docs, model, score_col="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = free_name(docs, "_toxicity")
+    return toxicity.with_score(docs, model, score_col=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
