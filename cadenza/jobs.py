@@ -17,6 +17,7 @@ from cadenza import schema as S
 from cadenza.catalog import TABLE_NAMES, empty_catalog
 from cadenza.operators import changes as CH
 from cadenza.operators import integrity as I
+from cadenza.operators import merging as M
 from cadenza.operators import normalize as N
 from cadenza.operators import seed as SD
 from cadenza.operators.cleaning import clean_tracks as clean_feed
@@ -691,6 +692,15 @@ def withdraw_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.withdraw_artist(_catalog(spark, tables_dir), "Lumen Parade", scratch_path(spark, "withdrawn"))
 
 
+def merge_artist_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge artists spelled in several ways, store the catalog without the others, and list what each artist became."""
+    cat = _catalog(spark, tables_dir)
+    kept = M.kept_artists(cat)
+    root = scratch_path(spark, "merged-artists")
+    merged = store.read_catalog(spark, root, store.write_catalog(M.merge_artists(cat, kept), root))
+    return M.merge_report(kept, merged)
+
+
 def user_sign_up_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts per sign-up month and how many own a playlist."""
     configure(spark)
