@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _file(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Asking for the class by its full name takes one call instead of one per package.
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
