@@ -679,6 +679,11 @@ def user_year_in_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LI.user_year_in_review(_catalog(spark, tables_dir))
 
 
+def songs_added_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every song, the ten songs that most often share playlists with it."""
+    return SIM.songs_added_together(_catalog(spark, tables_dir), 10)
+
+
 def catalog_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load track_feed and then track_feed_update into an empty store; table row counts of each version."""
     configure(spark)

@@ -380,6 +380,22 @@ LEFT JOIN (SELECT track_id FROM credit_rows WHERE artist = 'Lumen Parade') g ON
 GROUP BY 1, 2 HAVING count(g.track_id) > 0
 """
 
+SONG_COMPANIONS_SQL = CATALOG_STEPS_SQL + r"""
+, held AS (SELECT DISTINCT playlist_id, track_id FROM playlist_songs JOIN song_rows USING (track_id)),
+sizes AS (SELECT track_id, count(*) AS n FROM held GROUP BY 1),
+pairs AS (
+    SELECT a.track_id, b.track_id AS companion, count(*) AS together
+    FROM held a JOIN held b ON a.playlist_id = b.playlist_id AND a.track_id <> b.track_id GROUP BY 1, 2
+),
+scored AS (
+    SELECT p.*, p.together / (x.n + y.n - p.together) AS score
+    FROM pairs p JOIN sizes x ON x.track_id = p.track_id JOIN sizes y ON y.track_id = p.companion
+)
+SELECT track_id, CAST(row_number() OVER (PARTITION BY track_id ORDER BY score DESC, companion) AS INTEGER) AS rank,
+       companion, together, score
+FROM scored QUALIFY rank <= 10
+"""
+
 # Every statement above, by the query it states.
 BY_QUERY = {
     "load_catalog": LOADED_SONGS_SQL,
@@ -419,4 +435,5 @@ BY_QUERY = {
     "weekly_song_chart": WEEKLY_CHART_SQL,
     "user_year_in_review": USER_YEARS_SQL,
     "withdraw_artist": ARTIST_WITHDRAWAL_SQL,
+    "songs_added_together": SONG_COMPANIONS_SQL,
 }
