@@ -22,10 +22,16 @@ from pyspark.sql import functions as F
 TRAIN_PAGES = 2_000
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = set("script style template noscript textarea select datalist title svg math iframe object canvas audio video".split())
+#: Elements whose text is not shown.  They are part of the line they stand in, as formulas are.
+_HIDDEN = set("script style template noscript textarea select datalist title svg iframe object canvas audio video annotation annotation-xml".split())
+_IN_LINE = _INLINE | _HIDDEN | {"math"}
+#: Elements with tags of their own, which may close themselves.
+_FOREIGN = {"svg", "math"}
 #: Elements that a start tag of the same group closes when it is left open.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = set("ul ol dl table div section article main aside nav header footer form body".split())
+#: Elements that end a drawing or formula left open before them.
+_BREAKS_OUT = set("blockquote dd div dl dt h1 h2 h3 h4 h5 h6 hr li ol p pre table ul".split())
 
 
 @dataclass
@@ -55,15 +61,19 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            outer = [e for e in self.open if e.tag not in _INLINE]
+            outer = [e for e in self.open if e.tag not in _IN_LINE]
             attributes = frozenset().union(*(e.attributes for e in self.open))
             self.blocks.append(Block(text, tuple(e.tag for e in outer), attributes, min(self.link_chars, len(text))))
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
+        drawing = next((i for i, e in enumerate(self.open) if e.tag in _FOREIGN), None)
+        if drawing is not None and tag in _BREAKS_OUT and all(e.tag != "foreignobject" for e in self.open):
+            del self.open[drawing:]
+        within = any(e.tag in _HIDDEN or e.tag in _FOREIGN for e in self.open)
+        if tag == "br" and not within:
             self.parts.append(" ")
-        if tag not in _INLINE and tag != "br":
+        if tag not in _IN_LINE and tag != "br" and not within:
             self.flush()
             scope = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag in _SCOPES), -1)
             closed = next((i for i in range(scope + 1, len(self.open)) if self.open[i].tag in self.closes(tag)), None)
@@ -79,16 +89,17 @@ class _Blocks(HTMLParser):
         return _CLOSES.get(tag, set()) | {"p"}
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        if tag not in _FOREIGN and all(e.tag not in _FOREIGN for e in self.open):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag), None)
         if at is None:
             return
-        if tag not in _INLINE:
+        within = any(e.tag in _HIDDEN or e.tag in _FOREIGN for e in self.open[:at])
+        if tag not in _IN_LINE and not within:
             self.flush()
-            del self.open[at:]
-        elif not any(e.tag not in _INLINE for e in self.open[at:]):
+        if tag not in _INLINE or within or all(e.tag in _IN_LINE for e in self.open[at:]):
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:

@@ -60,6 +60,22 @@ def test_leaf_blocks_of_broken_markup():
     assert html_extract.leaf_blocks(None) == html_extract.leaf_blocks("<![CDATA[") == []
 
 
+@pytest.mark.parametrize(
+    ("html", "lines"),
+    [
+        ("<p>one<svg viewBox=x><title>t</title><g><path d=y><text>no</text></g></svg>two</p><p>three", ["onetwo", "three"]),
+        ("<p>one <svg/>two</p><div>three</div>", ["one two", "three"]),
+        ("<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn><mspace/><annotation>x=1</annotation></math> holds</p>", ["so x=1 holds"]),
+        ("<p>one<script>if (a < b) '<p>'</script> two<style>p {}</style><p>three", ["one two", "three"]),
+        ("<p>pick <select><option>a<option>b</select>one<noscript><div>no</div></noscript></p>", ["pick one"]),
+        ("<div>a<svg><g><p>b</p></div><svg><foreignObject><div>no</div></foreignObject></svg>c", ["a", "b", "c"]),
+        ("<p>a<br>b <b>c<template><p>no</p><br></template>d</b></p>", ["a b cd"]),
+    ],
+)
+def test_drawings_formulas_and_hidden_elements_stay_in_their_line(html, lines):
+    assert [b.text for b in html_extract.leaf_blocks(html)] == lines
+
+
 def test_page_model_learns_the_article(spark):
     pages = [(HTML.replace("Home", f"Menu {i}").replace("Second", f"Text {i} " * (i % 9 + 1)), None) for i in range(40)]
     labelled = [(h, "\n".join(b.text for b in html_extract.leaf_blocks(h)[1:4])) for h, _ in pages]
