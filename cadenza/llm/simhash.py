@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.graph import component_labels
+from cadenza.llm.text import free_name
 from cadenza.session import checkpoint_root
 
 HASH_SEED = 42
@@ -218,12 +219,16 @@ def near_duplicates(
 def keep_one_per_component(
     docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: the smallest id of each component stays.
+    """The rows of ``docs`` without near-duplicates: one row of each component stays.
 
-    Columns are unchanged.  Rows without an id cannot be told apart and all stay;
-    rows that repeat an id stay or go together.
+    It is the row with the smallest id; null ids come last, and of rows that repeat an id the
+    text decides.  Of rows that repeat both id and text one stays.  Columns are unchanged,
+    whatever their names.
     """
-    found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    extra = found.where("id != component_id").select(F.col("id").alias(id_col)).distinct()
-    # The ids to drop grow with the documents, so they are joined by a shuffle at every size.
-    return docs.join(extra.hint("merge"), id_col, "left_anti")
+    row = free_name(docs, "_row")
+    id_ = F.col(id_col)
+    keyed = docs.withColumn(row, F.struct(id_.isNull().alias("unnamed"), id_.alias("id"), F.xxhash64(text_col).alias("digest")))
+    found = near_duplicates(keyed, shingle, max_bits, row, text_col)
+    # The rows to keep grow with the documents, so they are joined by a shuffle at every size.
+    first = found.where("id = component_id").select(F.col("id").alias(row)).distinct().hint("merge")
+    return keyed.join(first, row).dropDuplicates([row]).select(docs.columns)

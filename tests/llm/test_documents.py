@@ -105,7 +105,7 @@ def test_near_duplicates_group_copies_and_empty_texts(docs, no_docs):
     kept = simhash.keep_one_per_component(docs)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.select("doc_id").collect()]
-    assert 7 not in ids and 1 not in ids and ids.count(8) == 2 and None in ids
+    assert 7 not in ids and 1 not in ids and ids.count(8) == 1 and None not in ids
     assert simhash.near_duplicates(no_docs).isEmpty()
 
 
@@ -251,3 +251,14 @@ def test_digest_of_no_items_is_that_of_an_empty_string(spark, tmp_path):
     spark.createDataFrame([(1, "clean")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(ITEMS, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert benchmark_contamination(spark, str(tmp_path)).first().items_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    # Made up for the test: four texts far apart, with repeated and null ids and a column named like a helper.
+    a, b, c, d = (" ".join(f"{tag}{i}" for i in range(60)) for tag in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, b), (None, c), (None, c), (7, c), (None, d), (None, d), (9, None), (9, ""), (9, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, _row string")
+    kept = simhash.keep_one_per_component(docs)
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, r.text or "") for r in kept.collect()]
+    assert len(found) == 5 and set(found) == {(1, a), (2, b), (7, c), (None, d), (9, "")}
