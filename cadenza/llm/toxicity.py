@@ -9,8 +9,9 @@ so besides a weight per term, pairs of terms count through their factors.  An
 insult that is harmless alone but not beside the mention of a group is learned by
 the second sum, which a linear model lacks.
 
-The model is fitted on a bounded sample of labelled rows; scoring runs over every
-row and whole texts.  Terms that carry no signal end with zero weight and factors,
+The model is fitted on a bounded sample of labelled rows, first on the terms that tell most
+alone.  Terms that tell only together are then found among the texts this fit misjudges, and
+a second fit learns them as well.  Scoring runs over every row and whole texts.  Terms that carry no signal end with zero weight and factors,
 so scoring touches few of a text's terms.
 """
 
@@ -54,7 +55,11 @@ class ToxicityModel:
 
     def score(self, text: bytes | None) -> float:
         """Probability that a text is toxic; a text without words gets that of the bias alone."""
-        at = self.slot[term_buckets(text)]
+        return self.score_buckets(term_buckets(text))
+
+    def score_buckets(self, buckets: np.ndarray) -> float:
+        """The same for a text given as its :func:`term_buckets`."""
+        at = self.slot[buckets]
         at = at[at > 0]
         v = self.factors[at]
         margin = self.bias + self.weights[at].sum() + 0.5 * (v.sum(0) ** 2 - (v**2).sum(0)).sum()
@@ -132,11 +137,56 @@ def telling_terms(rows: DataFrame, min_docs: int = 3, max_terms: int = 1024) ->
     return [row["bucket"] for row in best.collect()]
 
 
+def misjudged_terms(rows: DataFrame, min_docs: int = 3, max_terms: int = 4096) -> list[int]:
+    """The buckets that stand most often in misjudged texts for how common they are.
+
+    ``rows`` are (label, chance, buckets), ``chance`` being the probability a first fit gave.
+    """
+    wrong = (F.abs(F.col("chance") - F.col("label")) >= 0.5).cast("int")
+    seen = rows.select(wrong.alias("wrong"), F.explode("buckets").alias("bucket")).groupBy("bucket")
+    seen = seen.agg(F.count("*").alias("docs"), F.sum("wrong").alias("wrong")).where(F.col("wrong") >= min_docs)
+    best = seen.orderBy(F.desc(F.col("wrong") / F.sqrt("docs")), "bucket").limit(max_terms)
+    return [row["bucket"] for row in best.collect()]
+
+
+def telling_pairs(
+    rows: list[np.ndarray], labels: np.ndarray, chances: np.ndarray, min_docs: int = 3, least: float = 5.0, max_pairs: int = 200
+) -> np.ndarray:
+    """The buckets of the pairs whose joint presence tells most about what a first fit left unexplained.
+
+    A pair counts by the score test of its interaction: the errors summed over the texts that
+    hold both terms, over their expected spread.  Pairs below ``least`` deviations, or in fewer
+    than ``min_docs`` misjudged texts, are taken for chance.
+    """
+    terms = np.unique(np.concatenate([*rows, np.zeros(0, np.int64)])).astype(np.int64)
+    errors, spread, wrong = (np.zeros((len(terms), len(terms)), np.float32) for _ in range(3))
+    left = (labels - chances).astype(np.float32)
+    for start in range(0, len(rows), 1000):
+        part = rows[start : start + 1000]
+        held = np.zeros((len(part), len(terms)), np.float32)
+        for i, buckets in enumerate(part):
+            held[i, np.searchsorted(terms, buckets)] = 1
+        rest, chance = left[start : start + 1000, None], chances[start : start + 1000, None].astype(np.float32)
+        errors += held.T @ (rest * held)
+        spread += held.T @ (chance * (1 - chance) * held)
+        missed = held[np.abs(rest[:, 0]) >= 0.5]
+        wrong += missed.T @ missed
+    spread += 1
+    np.sqrt(spread, out=spread)
+    found = np.abs(errors, out=errors)
+    found /= spread
+    found[wrong < min_docs] = 0
+    one, other = np.nonzero(np.triu(found >= least, 1))
+    best = np.argsort(-found[one, other], kind="stable")[:max_pairs]
+    return np.union1d(terms[one[best]], terms[other[best]])
+
+
 def fit(labelled: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Fit on a table of texts with 0/1 labels; rows with a null label are ignored.
 
     At most ``TRAIN_ROWS`` rows are used, those with the smallest hash of their id (and
-    rows that repeat the last one's id).  Only their most telling terms reach the driver.
+    rows that repeat the last one's id).  Only the terms that tell most, alone or in pairs, reach
+    the driver.
     """
     checkpoint_root(labelled.sparkSession)
 
@@ -151,14 +201,32 @@ def fit(labelled: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", t
     rows = chosen.select(
         F.col(label_col).cast("int").alias("label"), buckets(F.col(text_col).cast("binary")).alias("buckets")
     ).checkpoint()
-    terms = np.array(telling_terms(rows), np.int32)
 
-    @F.pandas_udf("array<int>")
-    def told(found: pd.Series) -> pd.Series:
-        return found.map(lambda b: b[np.isin(b, terms)])
+    def holding(table: DataFrame, terms: np.ndarray) -> pd.DataFrame:
+        @F.pandas_udf("array<int>")
+        def told(found: pd.Series) -> pd.Series:
+            return found.map(lambda b: b[np.isin(b, terms)])
+
+        return table.withColumn("buckets", told("buckets")).toPandas()
 
-    sample = rows.select("label", told("buckets").alias("buckets")).toPandas()
-    return fit_rows([np.asarray(r, np.int64) for r in sample["buckets"]], sample["label"].to_numpy())
+    def learn(terms: np.ndarray) -> ToxicityModel:
+        sample = holding(rows, terms)
+        return fit_rows([np.asarray(r, np.int64) for r in sample["buckets"]], sample["label"].to_numpy())
+
+    alone = np.array(telling_terms(rows), np.int32)
+    first = learn(alone)
+
+    @F.pandas_udf("double")
+    def chance(found: pd.Series) -> pd.Series:
+        return found.map(first.score_buckets).astype(float)
+
+    judged = rows.withColumn("chance", chance("buckets"))
+    open_terms = np.array(misjudged_terms(judged), np.int32)
+    if not len(open_terms):
+        return first
+    sample = holding(judged, open_terms)
+    together = telling_pairs(list(sample["buckets"]), sample["label"].to_numpy(), sample["chance"].to_numpy())
+    return learn(np.union1d(alone, together)) if len(np.setdiff1d(together, alone)) else first
 
 
 def with_score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:

@@ -189,6 +189,22 @@ def test_toxicity_learns_pairs_that_no_single_term_tells():
     assert np.mean([(model.score(t) >= 0.5) == y for t, y in zip(texts, toxic)]) == 1.0
 
 
+def test_toxicity_finds_a_pair_among_many_terms(spark):
+    """Made up: among 6,000 words, one insult tells alone and two words are toxic only together."""
+    rng = np.random.default_rng(5)
+
+    def texts(n):
+        for i in range(n):
+            kind = i % 10
+            own = {0: ["insult"], 1: ["zorvik", "quemlot"], 2: ["zorvik"], 3: ["zorvik"], 4: ["quemlot"], 5: ["quemlot"]}
+            yield " ".join([*own.get(kind, []), *(f"{x:04d}" for x in rng.integers(6000, size=60))]), int(kind < 2)
+
+    rows = [(i, text, toxic) for i, (text, toxic) in enumerate(texts(1500))]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    unseen = [(model.score(text.encode()) >= 0.5, toxic) for text, toxic in texts(500)]
+    assert np.mean([said == toxic for said, toxic in unseen]) > 0.97
+
+
 def test_toxicity_on_odd_rows(spark, docs, no_docs):
     labels = spark.createDataFrame([(i, int(i >= 8), None) for i in range(11)] + [(0, None, 1), (None, 1, 1)], "doc_id long, toxic int, quality int")
     model = toxicity.fit(toxicity.labelled_texts(docs, labels))
