@@ -1,7 +1,8 @@
 """Find licence statements in texts by an exact set-similarity join with templates.
 
-A text is cut into half-overlapping blocks of words, so every statement of up to
-``BLOCK_WORDS // 2`` words lies whole in one of them.  A block matches a template when it
+A text is cut into half-overlapping blocks of words.  Blocks are at least twice as long as the
+template they are compared with, so every place that states it lies whole in one of them, be it a
+sentence or a full licence text.  Templates of similar length share their blocks.  A block matches a template when it
 holds at least ``threshold`` of the template's distinct words.  Template words are ranked by
 how many documents of the whole corpus hold them, rarest first, and three exact filters spare
 most comparisons:
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.text import word_bytes
 
+#: Length of the shortest blocks; longer templates get blocks of twice, four times ... as many words.
 BLOCK_WORDS = 64
 #: Phrases whose words in a row name a licence, and its label.
 PHRASES = [("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved")]
@@ -54,42 +56,55 @@ class Template:
 
 @dataclass(frozen=True)
 class TemplateIndex:
+    """``prefixes`` maps a block length to its templates' rarest words: (template, position) of each."""
+
     rank: dict[bytes, int]
     templates: list[Template]
-    prefixes: dict[bytes, list[tuple[int, int]]]
+    prefixes: dict[int, dict[bytes, list[tuple[int, int]]]]
 
     def matches(self, words: list[bytes]) -> Iterator[tuple[str, int, float]]:
         """(label, first word of the block, share of the template's words) of every matching block."""
-        if self.prefixes.keys().isdisjoint(words):
-            return
-        for start in range(0, max(len(words) - BLOCK_WORDS // 2, 1), BLOCK_WORDS // 2):
-            block = {w for w in words[start : start + BLOCK_WORDS] if w in self.rank}
-            ranked = sorted(block, key=self.rank.__getitem__)
-            candidates = set()
-            for at, word in enumerate(ranked):
-                for number, position in self.prefixes.get(word, ()):
-                    template = self.templates[number]
-                    after = min(len(template.words) - position, len(ranked) - at)
-                    if len(ranked) >= template.needed and after >= template.needed - position:
-                        candidates.add(number)
-            for number in sorted(candidates):
+        for size, prefixes in self.prefixes.items():
+            if not prefixes.keys().isdisjoint(words):
+                for start in range(0, max(len(words) - size // 2, 1), size // 2):
+                    for label, share in self._in_block(words[start : start + size], prefixes):
+                        yield label, start, share
+
+    def _in_block(self, words: list[bytes], prefixes: dict[bytes, list[tuple[int, int]]]) -> Iterator[tuple[str, float]]:
+        block = {w for w in words if w in self.rank}
+        ranked = sorted(block, key=self.rank.__getitem__)
+        candidates = set()
+        for at, word in enumerate(ranked):
+            for number, position in prefixes.get(word, ()):
                 template = self.templates[number]
-                shared = len(block.intersection(template.words))
-                if shared >= template.needed:
-                    yield template.label, start, shared / len(template.words)
+                after = min(len(template.words) - position, len(ranked) - at)
+                if len(ranked) >= template.needed and after >= template.needed - position:
+                    candidates.add(number)
+        for number in sorted(candidates):
+            template = self.templates[number]
+            shared = len(block.intersection(template.words))
+            if shared >= template.needed:
+                yield template.label, shared / len(template.words)
 
 
 def build_index(templates: list[tuple[str, str]], frequency: dict[bytes, int], threshold: float) -> TemplateIndex:
-    """Index templates by their prefixes under the ranking that ``frequency`` (documents per word) gives."""
-    tokens = [(label, sorted(set(word_bytes(text.encode())), key=lambda w: (frequency.get(w, 0), w))) for label, text in templates]
-    built = [Template(label, tuple(words), math.ceil(threshold * len(words) - 1e-9)) for label, words in tokens]
-    if longest := [t.label for t in built if len(t.words) > BLOCK_WORDS // 2]:
-        raise ValueError(f"templates of more than {BLOCK_WORDS // 2} words: {longest}")
-    prefixes: dict[bytes, list[tuple[int, int]]] = {}
-    for number, template in enumerate(built):
-        for position, word in enumerate(template.words[: len(template.words) - template.needed + 1]):
-            prefixes.setdefault(word, []).append((number, position))
-    ranked = sorted({w for t in built for w in t.words}, key=lambda w: (frequency.get(w, 0), w))
+    """Index templates by their prefixes under the ranking that ``frequency`` (documents per word) gives.
+
+    Templates without words match nothing.
+    """
+    rarity = lambda w: (frequency.get(w, 0), w)
+    built, prefixes = [], {}
+    for label, text in templates:
+        words = word_bytes(text.encode())
+        block = BLOCK_WORDS
+        while block < 2 * len(words):
+            block *= 2
+        rarest = tuple(sorted(set(words), key=rarity))
+        template = Template(label, rarest, math.ceil(threshold * len(rarest) - 1e-9))
+        for position, word in enumerate(rarest[: len(rarest) - template.needed + 1]):
+            prefixes.setdefault(block, {}).setdefault(word, []).append((len(built), position))
+        built.append(template)
+    ranked = sorted({w for t in built for w in t.words}, key=rarity)
     return TemplateIndex({w: i for i, w in enumerate(ranked)}, built, prefixes)
 
 
@@ -129,7 +144,8 @@ def scan(
     - phrases: array of (label, start), every place of every phrase, by start;
     - blocks: array of (label, start, containment), every block that meets the threshold.
 
-    Null and empty texts have no words and no matches.
+    Null and empty texts have no words and no matches.  Repeated rows stay repeated.  A column of
+    ``docs`` that is itself called ``_licenses`` is replaced; all others are kept.
     """
     vocabulary = {w for _, text in templates for w in word_bytes(text.encode())}
     index = build_index(templates, document_frequency(docs, vocabulary, text_col), threshold)

@@ -139,6 +139,18 @@ def test_template_filters_lose_no_block():
     assert expected and set(index.matches(words)) == expected
 
 
+def test_a_long_licence_text_is_found_wherever_it_stands():
+    """Made up: a licence of 700 words, some repeated, at every distance from a block's edge."""
+    rng = np.random.default_rng(8)
+    licence = [f"l{i}" for i in rng.integers(400, size=700)]
+    index = license_scan.build_index([("long", " ".join(licence)), ("mit", "Released under the MIT License")], {}, 0.9)
+    for before in (0, 1, 63, 500, 1023, 1500):
+        words = [w.encode() for w in [*("x",) * before, *licence[:-5], *("y",) * 900]]
+        found = list(index.matches(words))
+        assert {label for label, _, _ in found} == {"long"} and max(share for _, _, share in found) > 0.95
+        assert not list(index.matches(words[: before + 300]))
+
+
 def plain_language_model_scores(texts, targets):
     """Score each text with the counts of all other texts, one word at a time."""
     streams = [[*w, None] if (w := plain_words(t)) else [] for t in texts]
