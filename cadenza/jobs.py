@@ -29,6 +29,7 @@ from cadenza.operators.keys import insert_if_absent as insert_absent
 from cadenza.plans import analytics as A
 from cadenza.plans import batches as B
 from cadenza.plans import change_log as CL
+from cadenza.plans import drift as D
 from cadenza.plans import learning as ML
 from cadenza.plans import listening as LI
 from cadenza.plans import similarity as SIM
@@ -198,6 +199,12 @@ def reload_catalog_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each column's values in track_feed_update have shifted since track_feed, to check before loading."""
+    configure(spark)
+    return D.delivery_drift(*[read_feed(spark, tables_dir, name) for name in ("track_feed", "track_feed_update")])
+
+
 # ------------------------------------------------------------------- reports
 
 
@@ -679,6 +686,12 @@ def user_year_in_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LI.user_year_in_review(_catalog(spark, tables_dir))
 
 
+def new_song_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After track_feed_update: for each user, the artists they hold with songs new to them, and the best of these."""
+    both = loaded_catalog(spark, tables_dir, feeds=("track_feed", "track_feed_update"), as_of=CLOCK)
+    return LI.new_song_alerts(both, _catalog(spark, tables_dir).songs)
+
+
 def songs_added_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every song, the ten songs that most often share playlists with it."""
     return SIM.songs_added_together(_catalog(spark, tables_dir), 10)
@@ -706,6 +719,15 @@ def merge_artist_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.merge_report(kept, merged)
 
 
+def merge_duplicate_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge songs listed under several track ids, store the catalog without the others, and list what each song became."""
+    cat = _catalog(spark, tables_dir)
+    kept = M.kept_recordings(cat)
+    root = scratch_path(spark, "merged-recordings")
+    merged = store.read_catalog(spark, root, store.write_catalog(M.merge_recordings(cat, kept), root))
+    return M.recording_report(kept, merged)
+
+
 def user_sign_up_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts per sign-up month and how many own a playlist."""
     configure(spark)
