@@ -35,6 +35,7 @@ from cadenza.plans import listening as LI
 from cadenza.plans import similarity as SIM
 from cadenza.plans import reports as R
 from cadenza.plans import seeding as SG
+from cadenza.plans import user_export as UX
 from cadenza.plans import versions as V
 from cadenza.plans.load import (
     DEFAULT_CLOCK,
@@ -692,6 +693,11 @@ def new_song_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LI.new_song_alerts(both, _catalog(spark, tables_dir).songs)
 
 
+def export_user_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export one JSON document per user with everything stored about them but the password hash."""
+    return UX.export_users(_catalog(spark, tables_dir), scratch_path(spark, "user-export"))
+
+
 def songs_added_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every song, the ten songs that most often share playlists with it."""
     return SIM.songs_added_together(_catalog(spark, tables_dir), 10)
