@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators.integrity import check_added_keys
 from cadenza.plans.change_log import tables_equal
-from cadenza.plans.load import LOAD_TABLES, LoadError, load_catalog, user_catalog
+from cadenza.plans.load import LOAD_TABLES, LoadError, feed_load_errors, load_catalog, user_catalog
 from cadenza.sources.feed import read_feed
 from cadenza.sources.store import latest_version, read_catalog, write_catalog
 
@@ -78,3 +78,15 @@ def test_a_written_catalog_reads_back_row_for_row(spark, small_dir, tmp_path):
     fewer = write_catalog(cat.replace(playlists=cat.playlists.limit(1)), str(tmp_path), ["playlists"], version)
     assert read_catalog(spark, str(tmp_path)).playlists.count() == 1 and fewer == latest_version(spark, str(tmp_path))
     assert read_catalog(spark, str(tmp_path), version).playlists.count() == cat.playlists.count()
+
+
+def test_load_check_reads_winning_genres_without_sorting_whole_lines(spark, capsys):
+    long = "g" * 101
+    lines = [(1, "a", "x", "rock"), (2, "a", "x", long), (3, "b", ";y", long), (4, "b", "y", "pop"), (5, "c", "z", long), (6, "c", "z", "pop")]
+    raw = spark.createDataFrame(lines, "source_row long, track_id string, artists string, track_genre string")
+    found = feed_load_errors(raw)
+    assert [tuple(r) for r in found.collect()] == [("genre_too_long", 5)]
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
