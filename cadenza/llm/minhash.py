@@ -9,7 +9,8 @@ a table, so ``BANDS`` squared tables cost only twice ``BANDS`` bands of hashes.
    one.  Links found that way join large groups of near-copies without listing their pairs.
 3. Buckets that still hold several groups look at the shingles that no other open node has.  They
    limit how alike a node can be to any other, which settles most nodes without a comparison.
-   The rest is compared with the bucket's most shared node, and then across groups.
+   The rest is compared with the bucket's most shared node, and then across groups.  Parity
+   sketches rule out nearly every pair below the threshold there, and never one above it.
 4. All candidates first compare short sketches, and then the full shingle sets of both texts.
 """
 
@@ -32,6 +33,8 @@ HASHES = 2 * BANDS * WIDTH
 #: Sketches keep two bits of every hash.  Two texts with 0.85 in common differ in 19 of them on
 #: average, and in more than this many with a probability under one in a million.
 MOST_BITS = 60
+#: Bits of a parity sketch.  Sets that differ in up to a few hundred shingles are told apart well.
+PARITY_BITS = 1024
 _FACTORS = np.random.default_rng(13).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -89,8 +92,8 @@ def _shared_bands(nodes: DataFrame, collection: str) -> DataFrame:
     return bands.join(common, "band").groupBy("node").agg(F.collect_list("band").alias(collection))
 
 
-def _differing_bits(a: Column, b: Column) -> Column:
-    return sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(2 * HASHES // 64))
+def _differing_bits(a: Column, b: Column, bits: int = 2 * HASHES) -> Column:
+    return sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(bits // 64))
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -147,16 +150,32 @@ def _shared_counts(sets: DataFrame) -> DataFrame:
     return sets.select("node", n.alias("n")).join(alone, "node", "left").select("node", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"))
 
 
+def _parities(sets: DataFrame) -> DataFrame:
+    """(node, parity): one bit per hash slot, set if an odd number of the node's shingles fall into it.
+
+    Shingles that two sets share cancel out when their sketches are combined by XOR, so the
+    bits left are never more than the shingles that only one of the two has.
+    """
+
+    @F.pandas_udf("array<long>")
+    def parity(shingles: pd.Series) -> pd.Series:
+        odd = [np.bincount(s & (PARITY_BITS - 1), minlength=PARITY_BITS) % 2 == 1 for s in shingles]
+        return pd.Series([np.packbits(slots).view(np.int64) for slots in odd], dtype=object)
+
+    return sets.select("node", parity("shingles").alias("parity"))
+
+
 def _side(pairs: DataFrame, facts: DataFrame, node: str, name: str) -> DataFrame:
     """``pairs`` with the node column renamed to ``name`` and its facts beside it."""
-    of_side = facts.select(F.col("node").alias("_node"), *[F.col(c).alias(f"{name}_{c}") for c in ("n", "shared", "bits")])
+    of_side = facts.select(F.col("node").alias("_node"), *[F.col(c).alias(f"{name}_{c}") for c in ("n", "shared", "bits", "parity")])
     return pairs.join(of_side, F.col(node) == F.col("_node")).drop("_node").withColumnRenamed(node, name)
 
 
 def _can_link(percent: int) -> Column:
-    """Whether a and b could be linked if all shingles that both share with any node were the same ones."""
-    most = F.least("a_shared", "b_shared")
-    return 100 * most >= percent * (F.col("a_n") + F.col("b_n") - most)
+    """Whether a and b could be linked, by the shingles that each shares with any node and by their parity sketches."""
+    most, total = F.least("a_shared", "b_shared"), F.col("a_n") + F.col("b_n")
+    differing = _differing_bits(F.col("a_parity"), F.col("b_parity"), PARITY_BITS)
+    return (100 * most >= percent * (total - most)) & ((100 + percent) * differing <= (100 - percent) * total)
 
 
 def _linked_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -187,7 +206,7 @@ def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     open_rows = _stored(grouped.join(mixed.select("key"), "key").select("key", "node"), "minhash-open")
     sets = _stored(_shingle_sets(open_rows.select("node").distinct(), nodes, docs, size), "minhash-sets")
-    facts = _stored(_shared_counts(sets).join(nodes.select("node", "bits"), "node"), "minhash-facts")
+    facts = _stored(_shared_counts(sets).join(nodes.select("node", "bits"), "node").join(_parities(sets), "node"), "minhash-facts")
     rows = open_rows.join(facts, "node")
 
     most_shared = rows.groupBy("key").agg(F.max(F.struct((F.col("shared") / F.col("n")).alias("share"), "node")).alias("best"))
@@ -203,7 +222,7 @@ def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     hopeful = 100 * F.col("shared") >= percent * (F.col("n") + F.col("least_n") - F.col("shared"))
     rows = rows.join(main.where("low < high").drop("low", "high"), "key").where(hopeful)
     rows = _stored(rows.join(shared.withColumnsRenamed({"first": "one", "second": "two"}), "node"), "minhash-mixed")
-    side = lambda table, name: table.select("key", "main", *[F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in ("node", "group", "n", "shared", "bits", "one", "two")])
+    side = lambda table, name: table.select("key", "main", *[F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in ("node", "group", "n", "shared", "bits", "parity", "one", "two")])
     across = side(rows.where("group != main"), "a").drop("main").join(side(rows, "b"), "key")
     # A pair shares many tables; only the one of its lowest common bands reports it.
     lowest = [F.array_min(F.array_intersect(f"a_{bands}", f"b_{bands}")) for bands in ("one", "two")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 
 from cadenza.llm import minhash
@@ -63,3 +65,21 @@ def test_repeated_and_missing_ids_and_no_rows(spark):
     found = sorted(((r.id or 0, r.n_shingles, r.component_id) for r in minhash.near_duplicates(docs, 3, 85).collect()), key=str)
     assert found == [(0, 1, None), (0, 48, 1), (0, 49, 1), (1, 48, 1), (1, 48, 1), (2, 49, 1)]
     assert minhash.near_duplicates(docs.where("false")).isEmpty()
+
+
+def test_unlinked_variants_of_one_text_are_not_compared_in_pairs(spark, monkeypatch):
+    """Variants share all their passages with others, so only the sets as a whole tell them apart."""
+    passages = [[" ".join(f"{kind}{i}x{j}" for j in range(10)) for kind in "pq"] for i in range(15)]
+    chosen = list(combinations(range(15), 3))[::3]
+    rows = [" ".join(passages[i][i in other] for i in range(15)) for other in chosen]
+    compared, linked_sets = [], minhash._linked_sets
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return linked_sets(pairs, sets, percent)
+
+    monkeypatch.setattr(minhash, "_linked_sets", counted)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = minhash.near_duplicates(docs, 3, 85).collect()
+    assert sorted(tuple(r) for r in found) == plain_components(rows, 3, 85)
+    assert sum(compared) < len(rows)
