@@ -1,0 +1,16 @@
+"""Predicting how popular a song is."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from cadenza.plans.learning import popularity_model, song_features
+from cadenza.plans.load import loaded_catalog
+
+
+def test_songs_of_many_genres_have_no_more_features(spark, small_dir):
+    songs = song_features(loaded_catalog(spark, small_dir)).withColumn("genre", F.concat(F.lit("genre "), F.col("song_id") % 90))
+    model = popularity_model(songs.where("NOT holdout"))
+    assert model.stages[-1].numFeatures == 17
+    unseen = songs.where("holdout").withColumn("genre", F.lit("a genre not seen before"))
+    assert model.transform(unseen).where("prediction IS NOT NULL").count() == unseen.count()
