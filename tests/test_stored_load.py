@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators.integrity import check_added_keys
 from cadenza.plans.change_log import tables_equal
-from cadenza.plans.load import LOAD_TABLES, LoadError, feed_load_errors, load_catalog, user_catalog
+from cadenza.plans.load import LOAD_TABLES, LoadError, feed_load_errors, load_catalog, stage, user_catalog
 from cadenza.sources.feed import read_feed
 from cadenza.sources.store import latest_version, read_catalog, write_catalog
 
@@ -90,3 +90,19 @@ def test_load_check_reads_winning_genres_without_sorting_whole_lines(spark, caps
     found.explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_a_delivery_is_staged_in_parts_of_bounded_size(spark, small_dir, tmp_path):
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    feed = read_feed(spark, small_dir)
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        stage(feed, str(tmp_path / "feed"))
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    parts = [name for name in files(str(tmp_path / "feed" / "outcome=clean")) if name.endswith(".parquet")]
+    assert len(parts) > spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(str(tmp_path / "feed")).count() == feed.count()
